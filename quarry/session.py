@@ -83,3 +83,30 @@ def ensure_local_dir(path: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Jobs that run Python on executors (pandas UDFs, ``mapInPandas``) call this
+    once per session; the package is zipped on the driver and distributed with
+    ``addPyFile``, so executors need no separate installation.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="quarry-pkg-"), "quarry.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
