@@ -190,3 +190,43 @@ def warehouse_tables_load_job(spark, root):
 
 WAREHOUSE_TABLES_LOAD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in WAREHOUSE_TABLES)
+
+
+# --------------------------------------------------------------------------- table_compaction
+
+COMPACTION_THRESHOLD = 128 * 1024 * 1024
+
+
+def partition_files(spark: SparkSession, table: str, partition_col: str) -> DataFrame:
+    """(partition value, file path, file size) of every data file the table reads now."""
+    return spark.table(table).select(
+        F.col(partition_col).alias("part"), F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_size").alias("file_size")).distinct()
+
+
+def compact_table(spark: SparkSession, table: str, partition_col: str, location: str,
+                  threshold: int = COMPACTION_THRESHOLD) -> DataFrame:
+    """Rewrite each partition made only of files under ``threshold`` into fewer, larger files.
+
+    The rows of a chosen partition are written to a new folder under
+    ``location`` (about one file per ``threshold`` bytes), then the partition
+    is pointed at that folder with one catalog statement, so readers switch to
+    the new files at once and the old files are no longer read.  Returns the
+    per-partition file counts before and after.
+    """
+    files = partition_files(spark, table, partition_col)
+    per = files.groupBy("part").agg(
+        F.count("*").alias("files_before"), F.sum("file_size").alias("bytes"),
+        F.max("file_size").alias("largest"))
+    # the null partition cannot be named in a partition spec, so it is left as it is
+    chosen = per.filter((F.col("files_before") > 1) & (F.col("largest") < threshold)
+                        & F.col("part").isNotNull()).collect()
+    for row in chosen:  # one catalog statement per partition; the rows never reach the driver
+        target = f"{location.rstrip('/')}/{partition_col}={row.part}"
+        n = max(1, -(-int(row.bytes) // threshold))
+        (spark.table(table).filter(F.col(partition_col) == row.part).drop(partition_col)
+         .coalesce(n).write.mode("errorifexists").parquet(target))
+        spark.sql(f"ALTER TABLE {table} PARTITION ({partition_col} = {row.part!r}) SET LOCATION '{target}'")
+    spark.catalog.refreshTable(table)
+    after = partition_files(spark, table, partition_col).groupBy("part").agg(F.count("*").alias("files_after"))
+    return per.join(after, "part", "left").select("part", "files_before", "files_after")
