@@ -275,3 +275,75 @@ def shuffled_shard_batches(samples: DataFrame, key: str = "vec_id", seed: int =
 
 def shuffled_shard_batches_job(spark, root):
     return shuffled_shard_batches(Tables(spark, root).embeddings)
+
+
+# --------------------------------------------------------------------------- microbusiness_features
+
+CENSUS_COUNTS = ("S1501_C01_001E", "S1501_C01_005E", "S1501_C01_006E", "S1501_C01_012E", "S1501_C01_013E")
+
+
+def census_ratios(census: DataFrame, copy_from: int = 2021, copy_to: int = 2022) -> tuple[DataFrame, DataFrame]:
+    """(ratios, quarantine): education ratios per (cfips, year); repeated keys are quarantined."""
+    c = census.select(
+        F.regexp_extract("source_file", r"S1501-(\d{4})\.csv", 1).try_cast("int").alias("year"),
+        F.substring("GEO_ID", -5, 5).try_cast("bigint").alias("cfips"),
+        *[F.col(x) for x in CENSUS_COUNTS]).filter(F.col("cfips").isNotNull())
+    total = F.col("S1501_C01_001E") + F.col("S1501_C01_006E")
+    c = c.select("cfips", "year",
+                 F.try_divide(F.col("S1501_C01_005E") + F.col("S1501_C01_012E"), total).alias("pct_bachelors_degree"),
+                 F.try_divide(F.col("S1501_C01_013E"), total).alias("pct_graduate_degree"))
+    c = c.unionByName(c.filter(F.col("year") == copy_from).withColumn("year", F.lit(copy_to)))
+    counts = c.groupBy("cfips", "year").agg(F.count("*").alias("n"))
+    repeated = counts.filter(F.col("n") > 1).select("cfips", "year")
+    return c.join(repeated, ["cfips", "year"], "left_anti"), c.join(repeated, ["cfips", "year"], "left_semi")
+
+
+def microbusiness_features(panel: DataFrame, census: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(features, census quarantine): county and state codes, scaled time and census ratios per row."""
+    rows = panel.dropDuplicates(["row_id"]).withColumn("measurement_date", F.to_date("first_day_of_month"))
+    rows = rows.withColumn("year", F.year("measurement_date").cast("int")).withColumn(
+        "_t", F.unix_seconds(F.col("measurement_date").cast("timestamp")).cast("double"))
+    bounds = rows.agg(F.min("_t").alias("lo"), F.max("_t").alias("hi"))
+    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    scaled = F.when(hi == lo, F.lit(0.0)).otherwise((F.col("_t") - lo) / (hi - lo))
+    # code tables: one row per county and per state, numbered in sorted order from 0
+    cfips_codes = rows.select("cfips").distinct().withColumn(
+        "cfips_code", (F.row_number().over(Window.orderBy("cfips")) - 1).cast("int"))
+    state_codes = rows.select("state").distinct().withColumn(
+        "state_code", (F.row_number().over(Window.orderBy(F.col("state").cast("binary"))) - 1).cast("int"))
+    ratios, quarantine = census_ratios(census)
+    out = (rows.join(cfips_codes, "cfips").join(state_codes, "state")
+           .join(ratios, ["cfips", "year"], "left")
+           .select("row_id", "cfips", "cfips_code", "state_code", "measurement_date", "year",
+                   scaled.alias("elapsed_scaled"), "pct_bachelors_degree", "pct_graduate_degree",
+                   "microbusiness_density"))
+    return out, quarantine
+
+
+def microbusiness_features_job(spark, root):
+    t = Tables(spark, root)
+    out, quarantine = microbusiness_features(t.county_density, t.census_s1501)
+    quarantine.write.mode("overwrite").parquet(work_path(spark, "census_quarantine"))
+    return out
+
+
+MICROBUSINESS_FEATURES_SQL = """
+WITH c0 AS (
+  SELECT TRY_CAST(regexp_extract(source_file, 'S1501-(\\d{4})\\.csv', 1) AS INTEGER) AS year,
+         TRY_CAST(right(GEO_ID, 5) AS BIGINT) AS cfips,
+         (S1501_C01_005E + S1501_C01_012E) / nullif(S1501_C01_001E + S1501_C01_006E, 0) AS pct_bachelors_degree,
+         S1501_C01_013E / nullif(S1501_C01_001E + S1501_C01_006E, 0) AS pct_graduate_degree
+  FROM census_s1501),
+c1 AS (SELECT * FROM c0 WHERE cfips IS NOT NULL
+       UNION ALL SELECT 2022, cfips, pct_bachelors_degree, pct_graduate_degree FROM c0 WHERE cfips IS NOT NULL AND year = 2021),
+c AS (SELECT * FROM c1 WHERE (cfips, year) IN (SELECT (cfips, year) FROM c1 GROUP BY cfips, year HAVING count(*) = 1)),
+r AS (SELECT DISTINCT ON (row_id) *, CAST(first_day_of_month AS DATE) AS d FROM county_density),
+b AS (SELECT min(epoch(d)) AS lo, max(epoch(d)) AS hi FROM r),
+cf AS (SELECT cfips, CAST(row_number() OVER (ORDER BY cfips) - 1 AS INTEGER) AS cfips_code FROM (SELECT DISTINCT cfips FROM r)),
+st AS (SELECT state, CAST(row_number() OVER (ORDER BY encode(state)) - 1 AS INTEGER) AS state_code FROM (SELECT DISTINCT state FROM r))
+SELECT r.row_id, r.cfips, cf.cfips_code, st.state_code, r.d AS measurement_date, CAST(year(r.d) AS INTEGER) AS year,
+       CASE WHEN b.hi = b.lo THEN 0.0 ELSE (epoch(r.d) - b.lo) / (b.hi - b.lo) END AS elapsed_scaled,
+       c.pct_bachelors_degree, c.pct_graduate_degree, r.microbusiness_density
+FROM r CROSS JOIN b JOIN cf ON r.cfips = cf.cfips JOIN st ON r.state = st.state
+LEFT JOIN c ON c.cfips = r.cfips AND c.year = year(r.d)
+"""
