@@ -64,11 +64,13 @@ def build_cells(vectors: DataFrame, path: str, nlist: int = 128, seed: int = 42,
     return cells, spark.read.parquet(f"{path}/vectors")
 
 
-def _search(queries: DataFrame, stored: DataFrame, probes: DataFrame, k: int) -> DataFrame:
+def _search(queries: DataFrame, stored: DataFrame, probes: DataFrame, k: int, exclude_self: bool = True) -> DataFrame:
     """Candidates of each query among the vectors of its probed (cell, block) pairs, best k kept."""
     cand = probes.join(stored.select(F.col("vec_id").alias("neighbor_id"), F.col("v").alias("nv"), "cell", "block"),
                        ["cell", "block"])
-    cand = cand.filter(F.col("neighbor_id") != F.col("query_id")).select(
+    if exclude_self:
+        cand = cand.filter(F.col("neighbor_id") != F.col("query_id"))
+    cand = cand.select(
         "query_id", "neighbor_id", sq_distance(F.col("qv"), F.col("nv")).alias("distance"))
     return top_k(cand, k)
 
@@ -79,16 +81,23 @@ def top_k(cand: DataFrame, k: int) -> DataFrame:
 
 
 def knn_search(vectors: DataFrame, path: str, k: int = 5, nlist: int = 128, nprobe: int = 16,
-               exact: bool = False, seed: int = 42) -> DataFrame:
-    """Top-k neighbours (squared distance, ties to the smaller id) of every valid vector."""
-    valid = valid_vectors(vectors)
+               exact: bool = False, seed: int = 42, queries: DataFrame | None = None, dim: int = DIM) -> DataFrame:
+    """Top-k neighbours (squared distance, ties to the smaller id) of every valid vector.
+
+    With ``queries`` (columns vec_id and embedding, same dimension) the
+    neighbours of those vectors are searched instead, and a query may match a
+    collection vector with the same id.
+    """
+    valid = valid_vectors(vectors, dim)
     cells, stored = build_cells(valid, path, nlist, seed)
     info = cells.select("cell", "centre", "radius", "blocks").collect()  # at most nlist rows
     ids = F.array(*[F.lit(r.cell) for r in info])
     centre_arr = F.array(*[F.array(*[F.lit(float(x)) for x in r.centre]) for r in info])
     radius = F.array(*[F.lit(float(r.radius or 0.0)) for r in info])
     blocks = F.array(*[F.lit(int(r.blocks)) for r in info])
-    q = valid.select(F.col("vec_id").alias("query_id"), F.col("v").alias("qv"))
+    source = valid if queries is None else valid_vectors(queries, dim)
+    q = source.select(F.col("vec_id").alias("query_id"), F.col("v").alias("qv"))
+    own = queries is None
     # distance from each query to every centre, sorted: (dist, cell, radius, blocks)
     per_cell = F.transform(
         F.arrays_zip(ids.alias("cell"), centre_arr.alias("c"), radius.alias("r"), blocks.alias("b")),
@@ -102,7 +111,7 @@ def knn_search(vectors: DataFrame, path: str, k: int = 5, nlist: int = 128, npro
                 .select("query_id", "qv", F.col("p.cell").alias("cell"),
                         F.explode(F.sequence(F.lit(0), F.col("p.b") - 1)).alias("block")))
 
-    first = _search(q, stored, probes_of(F.slice("cells", 1, m)), k)
+    first = _search(q, stored, probes_of(F.slice("cells", 1, m)), k, own)
     if not exact or m >= len(info):
         return first.select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance")
     # k-th distance found so far (infinite when fewer than k)
@@ -112,7 +121,7 @@ def knn_search(vectors: DataFrame, path: str, k: int = 5, nlist: int = 128, npro
         "bound", F.when(F.col("found") >= k, F.sqrt(F.col("worst"))).otherwise(F.lit(float("inf"))))
     rest = F.filter(F.slice("cells", m + 1, len(info)), lambda p: (p["d"] - p["r"]) <= F.col("bound") * 1.000000001 + 1e-12)
     q = q2
-    second = _search(q, stored, probes_of(rest), k)
+    second = _search(q, stored, probes_of(rest), k, own)
     merged = first.unionByName(second).drop("rank")
     return top_k(merged, k).select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance")
 
