@@ -94,24 +94,38 @@ def embedding_classifier_job(spark, root):
 # --------------------------------------------------------------------------- mlp_digit_classifier
 
 def mlp_training(spark: SparkSession, embeddings: DataFrame, run_table: str, epochs: int = 10,
-                 hidden: int = 32, seed: int = 42) -> DataFrame:
-    """Train a feed-forward network epoch by epoch, logging train loss and test accuracy per epoch."""
+                 hidden: int = 32, seed: int = 42, metric_log: str | None = None, run_id: str = "run-1") -> DataFrame:
+    """Train a feed-forward network epoch by epoch, logging train loss and test accuracy per epoch.
+
+    With ``metric_log`` every epoch also appends (run_id, epoch, metric, value)
+    rows: the loss, the epoch's wall-clock seconds and its training seconds.
+    """
+    import time
+
     data = labelled_vectors(embeddings).cache()
     train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
     classes = int(data.agg(F.max("label")).first()[0]) + 1
     layers = [64, hidden, classes]
-    weights, rows = None, []
+    weights, rows, log = None, [], []
     for epoch in range(1, epochs + 1):  # one optimiser pass over all training rows per epoch
+        start = time.perf_counter()
         mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=1, seed=seed, blockSize=128)
         if weights is not None:
             mlp = mlp.setInitialWeights(weights)
         model = mlp.fit(train)
+        trained = time.perf_counter()
         weights = model.weights
         prob = F.element_at(vector_to_array("probability"), F.col("label").cast("int") + 1)
         loss = model.transform(train).agg(F.avg(-F.log(F.greatest(prob, F.lit(1e-12))))).first()[0]
         acc = model.transform(test).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
         rows.append((epoch, float(loss), float(acc or 0.0)))
+        done = time.perf_counter()
+        log += [(run_id, epoch, "loss", float(loss)), (run_id, epoch, "elapsed_s", done - start),
+                (run_id, epoch, "compute_s", trained - start)]
     history = spark.createDataFrame(rows, "epoch int, train_loss double, test_accuracy double")
+    if metric_log:
+        spark.createDataFrame(log, "run_id string, epoch int, metric string, value double") \
+            .write.mode("append").parquet(metric_log)
     history.withColumn("layers", F.lit(str(layers))).write.mode("append").parquet(run_table)
     data.unpersist()
     return history
@@ -187,3 +201,23 @@ def microbusiness_forecast_job(spark, root):
     t = Tables(spark, root)
     return microbusiness_forecast(spark, t.county_density, t.census_s1501, work_path(spark, "models"),
                                   work_path(spark, "forecast_predictions"))
+
+
+# --------------------------------------------------------------------------- run_metric_rollup
+
+def run_metric_rollup(log: DataFrame) -> DataFrame:
+    """Per (run, epoch): mean loss, elapsed and compute seconds, and input-output time as their difference."""
+    def metric(name, agg):
+        return agg(F.when(F.col("metric") == name, F.col("value")))
+
+    return log.groupBy("run_id", "epoch").agg(
+        metric("loss", F.avg).alias("mean_loss"),
+        metric("elapsed_s", F.sum).alias("elapsed_s"),
+        metric("compute_s", F.sum).alias("compute_s"),
+    ).withColumn("io_s", F.col("elapsed_s") - F.col("compute_s"))
+
+
+def run_metric_rollup_job(spark, root):
+    log = work_path(spark, "metric_log")
+    mlp_training(spark, Tables(spark, root).embeddings, work_path(spark, "runs"), metric_log=log)
+    return run_metric_rollup(spark.read.parquet(log))
