@@ -109,3 +109,50 @@ def rag_prompts(questions: DataFrame, documents: DataFrame, work: str, top: int
 def rag_prompt_assembly_job(spark, root):
     t = Tables(spark, root)
     return rag_prompts(t.benchmark, t.documents, work_path(spark, "rag"))
+
+
+# --------------------------------------------------------------------------- batch generation
+
+SUMMARY_TEMPLATE = "Write a concise summary of the following:\n\n{text}\n\nCONCISE SUMMARY:"
+
+
+def lead_sentence_model():
+    """Default generator: an extractive summary made of the text's first sentence (no language model)."""
+    import re
+
+    sentence = re.compile(r"(?s)\s*(.+?[.!?])(\s|$)")
+
+    def generate(prompts: list[str], texts: list[str]) -> list[str]:
+        out = []
+        for t in texts:
+            m = sentence.match(t or "")
+            out.append(m.group(1) if m else (t or "").strip())
+        return out
+
+    return generate
+
+
+def batch_generation(documents: DataFrame, template: str = SUMMARY_TEMPLATE, make_model=None,
+                     model_name: str = "extractive-lead") -> DataFrame:
+    """Prompt per document from ``template``, and the caller's model output for it.
+
+    ``make_model()`` is called once per task and returns a function from
+    (prompts, texts) batches to generated texts; rows reach it in Arrow batches.
+    """
+    ship_package(documents.sparkSession)
+    factory = make_model or lead_sentence_model
+
+    @F.pandas_udf(T.StringType())
+    def generate(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        model = factory()
+        for prompts, texts in batches:
+            yield pd.Series(model(prompts.tolist(), texts.fillna("").tolist()))
+
+    prompt = F.replace(F.lit(template), F.lit("{text}"), F.coalesce(F.col("text"), F.lit("")))
+    rows = documents.filter(F.col("text").isNotNull()).select("doc_id", "text", prompt.alias("prompt"))
+    return rows.select("doc_id", "prompt", generate("prompt", "text").alias("output"),
+                       F.lit(model_name).alias("model"))
+
+
+def batch_generation_job(spark, root):
+    return batch_generation(Tables(spark, root).documents)
