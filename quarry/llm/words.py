@@ -74,9 +74,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[rows[0]:rows[-1]], rows - rows[0]
 
 
-def word_bounds(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end offsets of all words; a row's end also ends its last word."""
-    inside = ~IS_SPACE[data]
+def word_bounds(data: np.ndarray, rows: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end offsets of all runs of bytes not in ``between``; a row's end also ends its last run."""
+    inside = ~between[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[rows] = True
     starts = inside.copy()
@@ -86,9 +86,13 @@ def word_bounds(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
-def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of every slice ``data[start:end]``; slices are in order and do not overlap."""
-    out = np.empty(len(starts), dtype=np.uint64)
+def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, heads: tuple[int, ...] = ()) -> np.ndarray:
+    """64-bit hash of every slice ``data[start:end]``; slices are in order and do not overlap.
+
+    With ``heads``, returns a further row for each of these lengths: the hash of
+    the slice's first bytes, or of all of it if it is shorter.
+    """
+    out = np.empty((1 + len(heads), len(starts)), dtype=np.uint64)
     at = 0
     while at < len(starts):
         low = starts[at]
@@ -99,9 +103,11 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
             sums = np.zeros(len(span) + 1, dtype=np.uint64)
             np.cumsum(_BYTE_VALUES[span] * power[:len(span)], out=sums[1:])
             s, e = starts[at:stop] - low, ends[at:stop] - low
-            out[at:stop] = mix((sums[e] - sums[s]) * inverse[s] + (e - s).astype(np.uint64))
+            for k, length in enumerate((None, *heads)):
+                end = e if length is None else np.minimum(s + length, e)
+                out[k, at:stop] = mix((sums[end] - sums[s]) * inverse[s] + (end - s).astype(np.uint64))
         at = stop
-    return out
+    return out if heads else out[0]
 
 
 def split_words(column: pa.Array) -> Words:
