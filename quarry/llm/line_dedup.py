@@ -178,21 +178,21 @@ def without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Documents without the line blocks that a document with a smaller id already holds.
 
-    ``docs`` has ``doc_id`` and ``text``.  Returns ``doc_id``, the remaining
-    ``text`` and ``removed_lines``, one row per input row.  A block is a series of
-    equal lines (A-Z and a-z count as equal) of at least ``least_words`` words.
-    Of each repeated block the first document keeps its copy, so nothing is lost
-    from the collection.  Null texts stay null, and rows without an id come
-    last.  Rows equal in id and text are one document and keep equal texts.
+    ``docs`` has ``doc_id`` and ``text``.  Returns its rows and columns with the
+    remaining ``text``, and the number of ``removed_lines`` in place of any
+    column of that name.  A block is a series of equal lines (A-Z and a-z count
+    as equal) of at least ``least_words`` words.  Of each repeated block the first
+    document keeps its copy, so nothing is lost from the collection.  Null texts
+    stay null, and rows without an id come last.  Rows equal in id and text are
+    one document and keep equal texts.
     """
-    found = stored(repeated_line_numbers(docs, least_words), "removed").select(F.col("doc_id").alias("of"), "digest", "removed")
-    rows = docs.select("doc_id", "text")
-    joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("of")) & (_digest("text") == F.col("digest")), "left")
-    rest = F.pandas_udf(without_lines, "string")
-    shorter = rest(F.when(F.col("removed").isNotNull(), F.col("text")), F.col("removed"))
-    return joined.select("doc_id", F.coalesce(shorter, "text").alias("text"), F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"))
+    found = stored(repeated_line_numbers(docs, least_words), "removed").toDF("_of", "_digest", "_removed")
+    joined = docs.drop("removed_lines").join(found, F.col("doc_id").eqNullSafe(F.col("_of")) & (_digest("text") == F.col("_digest")), "left")
+    shorter = F.pandas_udf(without_lines, "string")(F.when(F.col("_removed").isNotNull(), F.col("text")), F.col("_removed"))
+    return (joined.withColumn("text", F.coalesce(shorter, "text")).withColumn("removed_lines", F.coalesce(F.size("_removed"), F.lit(0)))
+            .drop("_of", "_digest", "_removed"))
 
 
 def line_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the line blocks that earlier documents hold."""
-    return remove_repeated_lines(read_table(spark, root, "documents"))
+    return remove_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.quality_rules import WORD
+from quarry.llm.quality_rules import SPACE, WORD
 from quarry.llm.storage import stored
 from quarry.sources.tables import read_table
 
@@ -94,6 +94,25 @@ def cyclic_weights(sizes: DataFrame, cycle: tuple[float, ...] = (5.0, 2.0, 1.0))
     return names.select("source", F.get(F.array(*map(F.lit, cycle)), place % len(cycle)).alias("weight"))
 
 
+def mixed_documents(docs: DataFrame, **options: float) -> DataFrame:
+    """The mix itself: each document as often as the mix takes it, the last time perhaps only its first words.
+
+    Columns and their order stay.  Documents that the mix does not take have no
+    row, empty ones among them.  Rows equal in id and size are taken equally.
+    """
+    sizes = stored(document_sizes(docs), "sizes")
+    taken = mix_sources(sizes, stored(cyclic_weights(sizes), "weights"), **options).where("taken > 0")
+    taken = taken.groupBy("doc_id", "size").agg(F.max("taken").alias("_taken")).toDF("_of", "_size", "_taken")
+    size = F.coalesce(F.regexp_count("text", F.lit(f"{WORD}+")), F.lit(0))
+    joined = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_of")) & (size == F.col("_size")))
+    # One entry per copy: the number of its words, or null for all of them.
+    rest = F.col("_taken") % F.col("_size")
+    copies = F.array_repeat(F.lit(None).cast("bigint"), F.floor(F.col("_taken") / F.col("_size")).cast("int"))
+    each = joined.withColumn("_words", F.explode(F.concat(copies, F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))))
+    start = F.array_join(F.slice(F.filter(F.split("text", f"{SPACE}+"), lambda w: w != ""), F.lit(1), F.col("_words").cast("int")), " ")
+    return each.withColumn("text", F.when(F.col("_words").isNull(), F.col("text")).otherwise(start)).select(docs.columns)
+
+
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
     """Mix all documents by source: weights 5, 2, 1 in turn, half as much again as there is, no source more than twice."""
     sizes = stored(document_sizes(read_table(spark, root, "documents")), "sizes")

@@ -28,10 +28,10 @@ def released_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE, before)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder under the shared work folder and read it back."""
     spark = df.sparkSession
     path = work_path(spark, "llm", name)
     with released_shuffles(spark):
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.mixing import cyclic_weights, document_sizes, mix_sources
+from quarry.llm.mixing import cyclic_weights, document_sizes, mix_sources, mixed_documents
 
 
 def water_filling(sizes, weights, budget, epochs):
@@ -51,3 +51,18 @@ def test_empty_table_and_texts(spark):
     assert mix_sources(empty, cyclic_weights(empty)).collect() == []
     blank = document_sizes(spark.createDataFrame([(1, "", "a"), (2, None, None)], schema))
     assert [(r.size, r.target, r.taken) for r in mix_sources(blank, cyclic_weights(blank)).collect()] == [(0, 0.0, 0)] * 2
+
+
+def test_mixed_documents_hold_the_words_taken(spark):
+    rows = [(i, " ".join(f"w{k}" for k in range(3 + i % 11)), "ab"[i % 5 == 0], "kept") for i in range(60)] + [(99, None, "a", "kept"), (98, " ", "b", "kept")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, size string")
+    sizes = document_sizes(docs)
+    taken = {r.doc_id: r.taken for r in mix_sources(sizes, cyclic_weights(sizes)).collect()}
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    words = {}
+    texts = {r[0]: r[1] for r in rows}
+    for r in mixed.collect():
+        assert texts[r.doc_id].startswith(r.text) and r.size == "kept"
+        words[r.doc_id] = words.get(r.doc_id, 0) + len(r.text.split())
+    assert words == {i: n for i, n in taken.items() if n}
