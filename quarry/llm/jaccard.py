@@ -13,9 +13,14 @@ fragments serves twice:
 
 Texts with the same n-gram set are one node from the start.  Of the nodes that
 meet in a fragment, each is first compared with the smallest one and with its
-neighbour in the order; only nodes that are then still in different components
-are compared pair by pair.  So a group of copies costs a number of comparisons
+neighbour in the order, then with the one that meets most others, as the original
+of many copies does; only nodes that are then still in different components are
+compared pair by pair.  So a group of copies costs a number of comparisons
 in proportion to its size, and no link between different components is missed.
+
+Before two sets are compared, a parity sketch rules out most pairs that only
+share a passage: where the parities of two sets differ in some cells, the sets
+differ in at least as many n-grams.  It never rules out a link.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -35,6 +40,9 @@ from quarry.sources.tables import read_table
 
 #: Pieces of the global n-gram order in which overlaps are counted.
 COUNTING_FRAGMENTS = 8
+#: 64-bit words of a parity sketch.
+SKETCH_WORDS = 8
+SKETCH = [f"s{k}" for k in range(SKETCH_WORDS)]
 
 
 def distinct_ngrams(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,6 +67,17 @@ def set_ids(rows: np.ndarray, grams: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return mix(sums + sizes.astype(np.uint64)).view(np.int64)
 
 
+def parity_sketches(rows: np.ndarray, grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For every row, the parity of its n-grams' number in each of 512 cells, as eight 64-bit words."""
+    out = np.zeros((SKETCH_WORDS, len(sizes)), dtype=np.uint64)
+    if len(grams):
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        bit, word = np.uint64(1) << (grams & np.uint64(63)), (grams >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
+        for k in range(SKETCH_WORDS):
+            out[k, rows[starts]] = np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), starts)
+    return out.view(np.int64)
+
+
 def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
     """Lower bounds of size classes, and how many n-grams linked sets of a class can differ in.
 
@@ -74,13 +93,18 @@ def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fragment_keys(rows: np.ndarray, grams: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """One key for each fragment of each row: linked rows with different sets share at least one key."""
+    """One key for each fragment of each row: linked rows with different sets share at least one key.
+
+    Fragments of a single n-gram say little and are left out, as empty ones are.
+    There are enough fragments for linked sets to agree in another one; rows
+    with too many such fragments for that have keys for all of them.
+    """
     bounds, differ = size_classes(percent, int(sizes.max(initial=1)))
     own = np.searchsorted(bounds, sizes, side="right") - 1
     out_rows, out_keys = [], []
     for level in (own, own - 1):
         changes = np.where(level >= 0, differ[np.maximum(level, 0)], 0)
-        fragments = np.where(changes > 0, changes + changes // 32 + 4, 0)
+        fragments = np.where(changes > 0, changes + changes // 8 + 4, 0)
         used = fragments[rows] > 0
         row, gram = rows[used], grams[used]
         if not len(row):
@@ -89,13 +113,14 @@ def fragment_keys(rows: np.ndarray, grams: np.ndarray, sizes: np.ndarray, percen
         starts = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(fragment.astype(np.int64), prepend=-1) != 0))
         with np.errstate(over="ignore"):
             held = np.add.reduceat(mix(gram ^ np.uint64(0xDA942042E4DD58B5)), starts)
+            several = np.diff(np.append(starts, len(row))) > 1
             row, fragment = row[starts], fragment[starts]
+            thin = (fragments > 0) & (np.bincount(row[several], minlength=len(sizes)) <= changes)
             place = mix((level[row].astype(np.uint64) << np.uint64(40)) + fragment)
-            out_rows.append(row)
-            out_keys.append(mix(held ^ place))
-        # Rows with so many empty fragments that the matching one may be empty also meet in those.
-        empty = fragments - np.bincount(row, minlength=len(sizes))
-        for r in np.flatnonzero((fragments > 0) & (empty >= fragments - changes)):
+            wanted = several | thin[row]
+            out_rows.append(row[wanted])
+            out_keys.append(mix(held ^ place)[wanted])
+        for r in np.flatnonzero(thin):
             free = np.setdiff1d(np.arange(fragments[r]), fragment[row == r]).astype(np.uint64)
             out_rows.append(np.full(len(free), r))
             out_keys.append(mix((np.uint64(level[r]) << np.uint64(40)) + free))
@@ -111,7 +136,8 @@ def _sets(width: int):
                 part = batch.slice(start, end - start)
                 rows, grams, sizes = distinct_ngrams(part["text"], width)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(sizes), pa.array(set_ids(rows, grams, sizes))], names=["doc_id", "n_shingles", "set_id"])
+                    [part["doc_id"], pa.array(sizes), pa.array(set_ids(rows, grams, sizes)), *map(pa.array, parity_sketches(rows, grams, sizes))],
+                    names=["doc_id", "n_shingles", "set_id", *SKETCH])
     return run
 
 
@@ -148,6 +174,13 @@ def _segments(width: int, fragments: int):
     return run
 
 
+def _may_link(percent: int) -> Column:
+    """Whether sizes and parity sketches of sets a and b leave room for a link."""
+    differ = sum(F.bit_count(F.col(f"{s}_a").bitwiseXOR(F.col(f"{s}_b"))) for s in SKETCH)
+    ratio = F.expr(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+    return ratio & (differ * (100 + percent) <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
+
+
 def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """The candidate pairs whose similarity reaches the threshold.
 
@@ -156,12 +189,25 @@ def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     left = segments.select(F.col("set_id").alias("a"), "fragment", F.col("size").alias("size_a"), F.col("grams").alias("grams_a"))
     right = segments.select(F.col("set_id").alias("b"), "fragment", F.col("size").alias("size_b"), F.col("grams").alias("grams_b"))
     partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
-               .where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
                .select("a", "b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("common")))
     return (partial.groupBy("a", "b").agg(F.sum("common").alias("common"), F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b"))
             .where(f"100 * common >= {percent} * (size_a + size_b - common)").select("a", "b"))
 
 
+def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets that meet under keys whose sets are not all in one component, with their components."""
+    members = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+    return members.join(split, "key", "left_semi")
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after further links."""
+    if links.isEmpty():
+        return groups
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
 def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Components of documents linked by n-gram similarity.
 
@@ -178,35 +224,40 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    sets = stored(texts.mapInArrow(_sets(width), f"doc_id {kind}, n_shingles bigint, set_id bigint"), "sets")
+    sets = stored(texts.mapInArrow(_sets(width), f"doc_id {kind}, n_shingles bigint, set_id bigint, " + ", ".join(f"{s} bigint" for s in SKETCH)), "sets")
 
     keys = texts.mapInArrow(_keys(width, percent), "key bigint, set_id bigint")
     order = Window.partitionBy("key").orderBy("set_id")
     met = stored(keys.withColumns({"least": F.first("set_id").over(order), "before": F.lag("set_id").over(order)})
                  .where("set_id <> least and set_id <> before"), "met")
-    tried = stored(met.select(F.col("least").alias("a"), F.col("set_id").alias("b"))
-                   .union(met.select(F.col("before").alias("a"), F.col("set_id").alias("b"))).distinct(), "pairs")
-
     active = met.select("set_id").union(met.select(F.col("least").alias("set_id"))).distinct()
-    chosen = sets.join(active, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id")).alias("one"))
-    chosen = chosen.select("set_id", F.col("one.doc_id").alias("chosen_id"))
+    same = sets.join(active, "set_id", "left_semi").groupBy("set_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id")).alias("one"), F.first("n_shingles").alias("size"), *[F.first(s).alias(s) for s in SKETCH])
+    same = stored(same.withColumn("chosen_id", F.col("one.doc_id")).drop("one"), "active")
+    side = lambda x: same.select(F.col("set_id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("size", *SKETCH)])
+
+    tried = met.select(F.col("least").alias("a"), F.col("set_id").alias("b")).union(met.select(F.col("before").alias("a"), F.col("set_id").alias("b"))).distinct()
+    tried = stored(tried.join(side("a"), "a").join(side("b"), "b").where(_may_link(percent)).select("a", "b"), "pairs")
     segments = stored(
-        texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
+        texts.join(same.select("chosen_id"), F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
         .mapInArrow(_segments(width, COUNTING_FRAGMENTS), "set_id bigint, fragment int, size bigint, grams array<bigint>")
         .dropDuplicates(["set_id", "fragment"]), "segments")
 
     links = stored(_links(tried, segments, percent), "links")
     groups = connected_components(links)
-    members = met.select("key", "set_id").union(met.select("key", F.col("least").alias("set_id"))).distinct()
-    members = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    members = stored(members.join(split, "key", "left_semi"), "members")
-    left = members.select("key", F.col("set_id").alias("a"), F.col("component").alias("part_a"))
-    right = members.select("key", F.col("set_id").alias("b"), F.col("component").alias("part_b"))
-    rest = left.join(right, "key").where("a < b and part_a <> part_b").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    more = stored(_links(rest, segments, percent), "links")
-    if not more.isEmpty():
-        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    everyone = met.select("key", "set_id").union(met.select("key", F.col("least").alias("set_id"))).distinct()
+    members = stored(_still_apart(everyone, groups), "members")
+    popular = members.join(members.groupBy("key").count(), "key").groupBy("set_id").agg(F.sum("count").alias("meets"))
+    centres = members.join(popular, "set_id").groupBy("key").agg(F.max(F.struct("meets", "set_id")).alias("centre")).select("key", F.col("centre.set_id").alias("a"))
+    spokes = members.join(centres, "key").where("a <> set_id").select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct()
+    spokes = stored(spokes.join(side("a"), "a").join(side("b"), "b").where(_may_link(percent)).select("a", "b").join(tried, ["a", "b"], "left_anti"), "pairs")
+    groups = _joined(groups, stored(_links(spokes, segments, percent), "links"))
+
+    members = stored(_still_apart(everyone, groups).join(same.drop("chosen_id"), "set_id"), "members")
+    left, right = (members.select("key", F.col("set_id").alias(x), F.col("component").alias(f"part_{x}"), *[F.col(c).alias(f"{c}_{x}") for c in ("size", *SKETCH)]) for x in "ab")
+    rest = left.join(right, "key").where((F.col("a") < F.col("b")) & (F.col("part_a") != F.col("part_b")) & _may_link(percent)).select("a", "b").distinct()
+    rest = rest.join(tried.union(spokes), ["a", "b"], "left_anti")
+    groups = _joined(groups, stored(_links(rest, segments, percent), "links"))
 
     groups = stored(groups, "groups")
     own = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least_id"))
