@@ -80,13 +80,12 @@ PROMPT_TEMPLATE = (
 
 
 def rag_prompts(questions: DataFrame, documents: DataFrame, work: str, top: int = 3) -> DataFrame:
-    """For each question, its ``top`` nearest chunks (cosine on hashed bags of words, searched exactly with
-    pruned cells) joined in rank order into a context-and-question prompt."""
+    """For each question, its ``top`` nearest chunks (cosine on hashed bags of words, searched exactly) joined in rank order into a context-and-question prompt."""
     from quarry.operators.knn import knn_search
 
     chunks = recursive_chunks(documents).select("doc_id", "chunk_no", "text")
     chunk_vecs = hashed_embeddings(chunks).withColumn(
-        "vec_id", F.col("doc_id") * F.lit(1_000_000) + F.col("chunk_no"))
+        "vec_id", F.shiftleft(F.col("doc_id"), 31) + F.col("chunk_no"))  # chunk numbers are ints, so ids stay apart
     chunk_vecs.write.mode("overwrite").parquet(f"{work}/chunks")
     chunk_vecs = chunks.sparkSession.read.parquet(f"{work}/chunks")
     q = hashed_embeddings(questions.select(F.col("item_id").alias("vec_id"), "text"))
@@ -99,8 +98,9 @@ def rag_prompts(questions: DataFrame, documents: DataFrame, work: str, top: int
     joined = questions.select(F.col("item_id").alias("query_id"), F.col("text").alias("question")).join(
         context, "query_id", "left")
     ctx_text = F.coalesce(F.array_join(F.transform("ctx", lambda c: c["chunk"]), "\n\n"), F.lit(""))
-    prompt = F.replace(F.replace(F.lit(PROMPT_TEMPLATE), F.lit("{context}"), ctx_text),
-                       F.lit("{question}"), F.coalesce(F.col("question"), F.lit("")))
+    before, rest = PROMPT_TEMPLATE.split("{context}")
+    between, after = rest.split("{question}")
+    prompt = F.concat(F.lit(before), ctx_text, F.lit(between), F.coalesce(F.col("question"), F.lit("")), F.lit(after))
     return joined.select(F.col("query_id").alias("item_id"), "question",
                          F.transform("ctx", lambda c: F.struct(c["doc_id"], c["chunk_no"])).alias("sources"),
                          prompt.alias("prompt"))

@@ -1,21 +1,23 @@
 """Nearest-neighbour search over a vector collection, exact or approximate.
 
-Vectors are grouped into cells by MLlib k-means (``nlist`` cells) and stored
+Exact search packs vectors and queries into blocks.  Each pair of blocks is
+compared by one matrix product and sends on only the best few of every query, so
+no candidate pair is ever shuffled or sorted.
+
+For approximate search, vectors are grouped into cells by MLlib k-means (``nlist`` cells) and stored
 partitioned by cell, with the cell centres and radii as a small table.  Every
 query computes its distance to the centres as a column expression (the centre
 set is bounded by ``nlist``) and searches its ``nprobe`` nearest cells through
 an equi-join on the cell id.
 
-Approximate search stops there.  Exact search adds a second round: a cell can
-still hold a closer vector only when ``dist(q, centre) - radius`` is at most
-the query's current k-th distance, so only those cells are searched again.
-The result equals a brute-force search without ever comparing all pairs.
 Cells larger than ``block_rows`` are split into sub-blocks (the query side is
 replicated per sub-block), so one dense cell cannot overload a task.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -80,6 +82,47 @@ def top_k(cand: DataFrame, k: int) -> DataFrame:
     return cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
+def _packed(vectors: DataFrame, dim: int, block_bytes: int, path: str) -> tuple[DataFrame, int]:
+    """One row per block of vectors, ids and doubles as bytes, and the number of blocks."""
+    count = max(1, -(-vectors.count() * dim * 8 // block_bytes))
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, data = rows["vec_id"].to_numpy(dtype="<i8"), np.stack(rows["v"].to_list()).astype("<f8")
+        return pd.DataFrame({"block": [rows["block"].iloc[0]], "ids": [ids.tobytes()], "data": [data.tobytes()]})
+
+    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(count)))
+    dealt.groupBy("block").applyInPandas(pack, "block bigint, ids binary, data binary").write.parquet(path)
+    return vectors.sparkSession.read.parquet(path), count
+
+
+def exact_search(vectors: DataFrame, queries: DataFrame, path: str, k: int, dim: int, exclude_self: bool) -> DataFrame:
+    """The k nearest of all vectors for every query, both with vec_id and v."""
+    base, count = _packed(vectors, dim, 4 << 20, f"{path}/blocks")
+    asked, _ = _packed(queries, dim, 1 << 19, f"{path}/queries")
+
+    def search(batches):
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                ids, query_ids = np.frombuffer(row.ids, "<i8"), np.frombuffer(row.query_ids, "<i8")
+                data, wanted = (np.frombuffer(x, "<f8").reshape(-1, dim) for x in (row.data, row.query_data))
+                sizes = (data**2).sum(axis=1)
+                near = sizes - 2 * wanted @ data.T
+                margin = 1e-9 * (1 + sizes.max())  # rounding of the product must not lose a neighbour
+                for query_id, query, guess in zip(query_ids, wanted, near):
+                    if exclude_self:
+                        guess[ids == query_id] = np.inf
+                    limit = np.partition(guess, k - 1)[k - 1] + margin if len(guess) > k else np.inf
+                    chosen = np.flatnonzero((guess <= limit) & np.isfinite(guess))
+                    distance = ((data[chosen] - query) ** 2).sum(axis=1)
+                    best = np.lexsort((ids[chosen], distance))[:k]
+                    yield pd.DataFrame({"query_id": query_id, "neighbor_id": ids[chosen][best], "distance": distance[best]})
+
+    visits = asked.select(F.col("ids").alias("query_ids"), F.col("data").alias("query_data"),
+                          F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint"))).alias("block"))
+    found = visits.join(base, "block").mapInPandas(search, "query_id bigint, neighbor_id bigint, distance double")
+    return top_k(found, k).select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance")
+
+
 def knn_search(vectors: DataFrame, path: str, k: int = 5, nlist: int = 128, nprobe: int = 16,
                exact: bool = False, seed: int = 42, queries: DataFrame | None = None, dim: int = DIM) -> DataFrame:
     """Top-k neighbours (squared distance, ties to the smaller id) of every valid vector.
@@ -89,6 +132,8 @@ def knn_search(vectors: DataFrame, path: str, k: int = 5, nlist: int = 128, npro
     collection vector with the same id.
     """
     valid = valid_vectors(vectors, dim)
+    if exact:
+        return exact_search(valid, valid if queries is None else valid_vectors(queries, dim), path, k, dim, queries is None)
     cells, stored = build_cells(valid, path, nlist, seed)
     info = cells.select("cell", "centre", "radius", "blocks").collect()  # at most nlist rows
     ids = F.array(*[F.lit(r.cell) for r in info])
@@ -112,18 +157,7 @@ def knn_search(vectors: DataFrame, path: str, k: int = 5, nlist: int = 128, npro
                         F.explode(F.sequence(F.lit(0), F.col("p.b") - 1)).alias("block")))
 
     first = _search(q, stored, probes_of(F.slice("cells", 1, m)), k, own)
-    if not exact or m >= len(info):
-        return first.select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance")
-    # k-th distance found so far (infinite when fewer than k)
-    tau = first.groupBy(F.col("query_id").alias("t_id")).agg(
-        F.max("distance").alias("worst"), F.count("*").alias("found"))
-    q2 = q.join(tau, F.col("query_id") == F.col("t_id"), "left").withColumn(
-        "bound", F.when(F.col("found") >= k, F.sqrt(F.col("worst"))).otherwise(F.lit(float("inf"))))
-    rest = F.filter(F.slice("cells", m + 1, len(info)), lambda p: (p["d"] - p["r"]) <= F.col("bound") * 1.000000001 + 1e-12)
-    q = q2
-    second = _search(q, stored, probes_of(rest), k, own)
-    merged = first.unionByName(second).drop("rank")
-    return top_k(merged, k).select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance")
+    return first.select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance")
 
 
 def exact_knn_search_job(spark, root):

@@ -48,14 +48,14 @@ def revenue_by_region_view_job(spark, root):
 def table_checksum(df: DataFrame) -> DataFrame:
     """(row_count, checksum): an order-independent digest of full row contents.
 
-    Each row hashes to 64 bits with ``xxhash64`` over all columns (nulls
-    included by position); the digest is the row count together with the sum
+    Each row is written as JSON with its nulls spelt out, so that a value that
+    moves to another column or place counts, and hashed to 64 bits; the digest is the row count together with the sum
     of the hashes and the sum of a second, differently seeded hash, which
     multisets of equal rows share and a changed value alters.
     """
-    cols = [F.col(c) for c in df.columns]
-    h1 = F.xxhash64(*cols).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit(7), *cols).cast("decimal(38,0)")
+    row = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    h1 = F.xxhash64(row).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit(7), row).cast("decimal(38,0)")
     return df.agg(
         F.count("*").alias("row_count"),
         F.concat_ws(":", F.coalesce(F.sum(h1), F.lit(0)).cast("string"),
@@ -206,7 +206,7 @@ def partition_files(spark: SparkSession, table: str, partition_col: str) -> Data
 
 def compact_table(spark: SparkSession, table: str, partition_col: str, location: str,
                   threshold: int = COMPACTION_THRESHOLD) -> DataFrame:
-    """Rewrite each partition made only of files under ``threshold`` into fewer, larger files.
+    """Rewrite each partition with several files under ``threshold`` into fewer, larger files.
 
     The rows of a chosen partition are written to a new folder under
     ``location`` (about one file per ``threshold`` bytes), then the partition
@@ -217,16 +217,14 @@ def compact_table(spark: SparkSession, table: str, partition_col: str, location:
     files = partition_files(spark, table, partition_col)
     per = files.groupBy("part").agg(
         F.count("*").alias("files_before"), F.sum("file_size").alias("bytes"),
-        F.max("file_size").alias("largest"))
-    # the null partition cannot be named in a partition spec, so it is left as it is
-    chosen = per.filter((F.col("files_before") > 1) & (F.col("largest") < threshold)
-                        & F.col("part").isNotNull()).collect()
+        F.count(F.when(F.col("file_size") < threshold, 1)).alias("small"))
+    chosen = per.filter("small > 1").collect()
     for row in chosen:  # one catalog statement per partition; the rows never reach the driver
-        target = f"{location.rstrip('/')}/{partition_col}={row.part}"
+        target = f"{location.rstrip('/')}/{partition_col}={'null' if row.part is None else row.part}"
         n = max(1, -(-int(row.bytes) // threshold))
-        (spark.table(table).filter(F.col(partition_col) == row.part).drop(partition_col)
+        (spark.table(table).filter(F.col(partition_col).eqNullSafe(F.lit(row.part))).drop(partition_col)
          .coalesce(n).write.mode("errorifexists").parquet(target))
-        spark.sql(f"ALTER TABLE {table} PARTITION ({partition_col} = {row.part!r}) SET LOCATION '{target}'")
+        spark.sql(f"ALTER TABLE {table} PARTITION ({partition_col} = {'null' if row.part is None else repr(row.part)}) SET LOCATION '{target}'")
     spark.catalog.refreshTable(table)
     after = partition_files(spark, table, partition_col).groupBy("part").agg(F.count("*").alias("files_after"))
     return per.join(after, "part", "left").select("part", "files_before", "files_after")

@@ -11,7 +11,9 @@ from quarry.session import work_path
 from quarry.sources.tables import Tables
 
 FORMATS = ("parquet", "json", "csv")
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"'}
+#: Outer spaces stay, and null and empty text are told apart.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"', "nullValue": "\\N",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_splits(df: DataFrame, base: str, split_col: str = "split") -> dict[str, str]:

@@ -34,6 +34,14 @@ class Tables:
         return read_table(self.spark, self.root, name)
 
 
+def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """A Parquet folder written by an earlier run, or None if there is none yet; a failed read stays an error."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+        return None
+    return spark.read.schema(schema).parquet(path)
+
+
 def preview(spark: SparkSession, path: str, num_rows: int = 5) -> DataFrame:
     """First rows of a Parquet file or folder, as a quick look at its contents."""
     return spark.read.parquet(path).limit(num_rows)
