@@ -113,7 +113,8 @@ def fragment_keys(rows: np.ndarray, grams: np.ndarray, sizes: np.ndarray, percen
         starts = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(fragment.astype(np.int64), prepend=-1) != 0))
         with np.errstate(over="ignore"):
             held = np.add.reduceat(mix(gram ^ np.uint64(0xDA942042E4DD58B5)), starts)
-            several = np.diff(np.append(starts, len(row))) > 1
+            # Below 85 percent, fragments are too small to do without those of one n-gram.
+            several = np.diff(np.append(starts, len(row))) > (1 if percent >= 85 else 0)
             row, fragment = row[starts], fragment[starts]
             thin = (fragments > 0) & (np.bincount(row[several], minlength=len(sizes)) <= changes)
             place = mix((level[row].astype(np.uint64) << np.uint64(40)) + fragment)
