@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import hash_slices, mix, row_slices, text_bytes, word_bounds
+from quarry.llm.words import SPAN_BYTES, hash_slices, mix, row_slices, text_bytes, word_bounds
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
@@ -37,7 +37,7 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 LOOKALIKE_COST, SIGN_COST, SECOND_COST, REPEAT_COST, SEPARATOR_COST = 0.7, 4.0, 2.5, 0.5, 0.3
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
-_CODE = np.full(256, 27, dtype=np.int64)  # 0 between words, 1 to 26 for letters, 27 for bytes of other letters
+_CODE = np.full(256, 27, dtype=np.uint8)  # 0 between words, 1 to 26 for letters, 27 for bytes of other letters
 _CODE[:128] = 0
 _CODE[[ord(c) for c in LETTERS]] = np.arange(1, 27)
 _NO_LETTER = _CODE == 0
@@ -53,8 +53,10 @@ def trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for start, end in row_slices(batch["text"]):
             codes = _CODE[text_bytes(pc.utf8_lower(batch["text"].slice(start, end - start)))[0]]
-            codes = np.concatenate([[0, 0], codes[(codes > 0) | (np.roll(codes, 1) > 0)], [0, 0]])
-            total += np.bincount(codes[:-2] * 784 + codes[1:-1] * 28 + codes[2:], minlength=28**3)
+            codes = np.pad(codes[(codes > 0) | (np.roll(codes, 1) > 0)], 2)
+            for at in range(0, len(codes) - 2, SPAN_BYTES):
+                span = codes[at:at + SPAN_BYTES + 2].astype(np.int32)
+                total += np.bincount(span[:-2] * 784 + span[1:-1] * 28 + span[2:], minlength=28**3)
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["triple", "n"])
 

@@ -117,7 +117,7 @@ def split_words(column: pa.Array) -> Words:
     return Words(data, rows, np.searchsorted(starts, rows), starts, ends, hash_slices(data, starts, ends))
 
 
-def row_slices(column: pa.Array, limit: int = 8 * SPAN_BYTES) -> list[tuple[int, int]]:
+def row_slices(column: pa.Array, limit: int = 2 * SPAN_BYTES) -> list[tuple[int, int]]:
     """Cut a text column into runs of rows of at most ``limit`` bytes; a longer text is a run of its own."""
     _, rows = text_bytes(column)
     cuts, at = [], 0
