@@ -14,24 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import work_path
 
-_RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Shuffle files go when their query ends, and texts reach Python in batches of a few MB (a longer text is one of its own).
+_LEAN = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
 @contextmanager
-def released_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Drop the shuffle files of each query that ends inside this block."""
-    before = spark.conf.get(_RELEASE, "false")
-    spark.conf.set(_RELEASE, "true")
+def lean_queries(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside this block hold little disk and memory."""
+    before = {name: spark.conf.get(name) for name in _LEAN}
+    for name, value in _LEAN.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder under the shared work folder and read it back."""
     spark = df.sparkSession
     path = work_path(spark, "llm", name)
-    with released_shuffles(spark):
+    with lean_queries(spark):
         df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)

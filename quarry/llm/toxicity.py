@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.storage import lean_queries
 from quarry.llm.words import SPAN_BYTES, hash_slices, mix, row_slices, text_bytes, word_bounds
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
@@ -293,7 +294,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_from_tables(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from all texts and the labels of all documents outside the held-out fifth."""
     ship_package(docs.sparkSession)
-    return fit_toxicity(labelled_sample(docs, labels.where(~held_out())), fit_restorer(docs))
+    with lean_queries(docs.sparkSession):
+        return fit_toxicity(labelled_sample(docs, labels.where(~held_out())), fit_restorer(docs))
 
 
 def held_out():
