@@ -1,10 +1,12 @@
 """Rows that earlier runs stored are never added twice, and a failed read never passes for an empty store."""
 
+import json
+
 import pytest
 
 from quarry.operators.knn import knn_search
 from quarry.operators.records import key_value_typed_columns
-from quarry.operators.text import hydrate_pages, paragraph_chunks
+from quarry.operators.text import chunk_json_records, hydrate_pages, paragraph_chunks
 from quarry.plans.upkeep import table_checksum
 from quarry.sources.exports import export_splits, read_split_copy
 
@@ -43,3 +45,11 @@ def test_approximate_search_finds_most_neighbours(spark, data_dir, tmp_path):
     vectors = spark.read.parquet(f"{data_dir}/sf0.01/embeddings.parquet")
     pairs = [{(r.query_id, r.neighbor_id) for r in knn_search(vectors, str(tmp_path / str(exact)), exact=exact).collect()} for exact in (True, False)]
     assert len(pairs[0] & pairs[1]) >= 0.6 * len(pairs[0])
+
+
+def test_chunk_records_carry_their_own_documents_metadata(spark):
+    docs = spark.createDataFrame([(1, "a\n\n \n\nb", "web", None), (1, "c", None, "de"), (2, None, "web", "en"), (3, "", "web", "en")],
+                                 "doc_id bigint, text string, source string, lang string")
+    rows = chunk_json_records(docs).collect()
+    found = sorted((r.object_name, *(json.loads(r.record)[k] for k in ("text", "doc_id", "chunk_no", "source", "lang"))) for r in rows)
+    assert found == [("0 - 1.json", "a", 1, 0, "web", None), ("0 - 1.json", "c", 1, 0, None, "de"), ("1 - 1.json", "b", 1, 1, "web", None)]
