@@ -22,8 +22,9 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]"
 WINDOW = 5
 
-#: Measures that count against a document when unusually high, and the value up to which each is harmless.
-MEASURES = {"symbols_per_word": 0.2, "capital_share": 0.3, "duplicate_line_share": 0.5, "repeated_word_share": 0.2, "word_length": 12.0}
+#: Measures that count against a document when unusually high, and by how much it must exceed the usual range of its
+#: collection.  Many collections hold hardly any symbols or repeats, so their range alone would make one of them an offence.
+MEASURES = {"symbols_per_word": 0.1, "capital_share": 0.03, "duplicate_line_share": 0.2, "repeated_word_share": 0.1, "word_length": 0.5}
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -78,24 +79,30 @@ def _rates(measures: DataFrame) -> DataFrame:
         "word_length": share("word_chars", "n_words")})
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
 def adaptive_thresholds(rates: DataFrame, spread: float = 3.0, least_documents: int = 100) -> DataFrame:
     """Upper limit of every measure for each language and source.
 
-    The limit is the upper quartile plus ``spread`` times the distance between
-    the quartiles, and never below the measure's harmless value.  A source with
-    fewer than ``least_documents`` documents uses its language's merged sketch.
+    The usual range ends at the upper quartile plus ``spread`` times the distance
+    between the quartiles, or at the ninth decile if that is higher, as it is
+    where the quartiles coincide; the limit lies the measure's margin above.
+    Texts that fail the fixed rules do not count as usual.  A source with fewer
+    than ``least_documents`` others uses its language's merged sketch.
     """
     names = list(MEASURES)
-    own = rates.where("n_words > 0").groupBy("lang", "source").agg(
+    own = rates.where(~_base_failed()).groupBy("lang", "source").agg(
         F.count("*").alias("n_documents"), *[F.kll_sketch_agg_double(name, 1024).alias(name) for name in names])
     whole = own.groupBy("lang").agg(*[F.kll_merge_agg_double(name, 1024).alias(f"all_{name}") for name in names])
     both = own.join(whole.withColumnRenamed("lang", "of_lang"), F.col("lang").eqNullSafe(F.col("of_lang")))
 
     def limit(name: str) -> Column:
         sketch = F.when(F.col("n_documents") >= least_documents, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high, top = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75, 0.9))
         # Rounded up to two decimals: sketches are approximate, and a rerun must not move a limit by a hair.
-        return F.greatest(F.ceil(100 * (high + spread * (high - low))) / 100, F.lit(MEASURES[name])).alias(f"most_{name}")
+        return (F.ceil(100 * (F.greatest(high + spread * (high - low), top) + MEASURES[name])) / 100).alias(f"most_{name}")
 
     return both.select(F.col("lang").alias("for_lang"), F.col("source").alias("for_source"), *[limit(name) for name in names])
 
@@ -113,7 +120,7 @@ def quality_verdicts(docs: DataFrame, **columns: str) -> DataFrame:
     rates = _rates(stored(text_measures(docs, **columns), "measures"))
     limits = adaptive_thresholds(rates)
     judged = rates.join(limits, F.col("lang").eqNullSafe(F.col("for_lang")) & F.col("source").eqNullSafe(F.col("for_source")), "left")
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    failed = _base_failed()
     usual = F.lit(True)
     for name in MEASURES:
         usual = usual & (F.col(name) <= F.coalesce(F.col(f"most_{name}"), F.lit(float("inf"))))

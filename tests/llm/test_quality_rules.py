@@ -42,5 +42,26 @@ def test_limits_follow_the_source(spark):
     assert all(kept.values())
 
 
+def test_every_measure_decides_by_the_range_of_its_source(spark):
+    rng = random.Random(7)
+    word = lambda low, high: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(low, high)))
+    lines = lambda low=2, high=9: [" ".join(word(low, high) for _ in range(8)) for _ in range(10)]
+    usual, long_words = ["\n".join(lines()) for _ in range(200)], ["\n".join(lines(8, 12)) for _ in range(200)]
+    own = lines()
+    odd = {
+        "symbols": "\n".join(["| " + own[0], *own[1:8], "# | " + own[8], "$ % & * | < > # | " + own[9]]),
+        "capitals": "\n".join([own[0].upper(), *own[1:]]),
+        "duplicate lines": "\n".join(lines() + ["so it is", "so it is", "as ever", "as ever", "once more", "once more", "and again", "and again", "the end", "the end", "the end"]),
+        "repeated words": "\n".join([*own[:9], own[0]]),
+        "word length": "\n".join(lines(8, 12)),
+    }
+    texts = [(t, "plain") for t in usual] + [(t, "long") for t in long_words] + [(t, "plain") for t in odd.values()]
+    rows = [(i, t, "en", source, "") for i, (t, source) in enumerate(texts)]
+    result = {r.doc_id: r for r in quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert sum(not result[i].kept for i in range(400)) == 0
+    for i, name in enumerate(odd, 400):
+        assert not result[i].base_failed and not result[i].kept, name
+
+
 def test_empty_table(spark):
     assert quality_verdicts(spark.createDataFrame([], SCHEMA)).collect() == []
