@@ -1,6 +1,8 @@
-"""Removing line blocks that an earlier document already holds.
+"""Removing passages that an earlier document already holds.
 
-Single short lines say little, so a line is looked up together with the lines
+Lines are cut at sentence ends as well, since a copied passage often stands
+within a longer line or differs from its source in one sentence only.  What is
+said of lines below holds for these pieces of lines.  Single short lines say little, so a line is looked up together with the lines
 after it until they hold enough words; such line runs are rare outside copied
 passages.  The earliest document with a run is the one that keeps it.  Every
 other document with the run is aligned with that one by patience diff: runs that
@@ -11,6 +13,7 @@ order are found by aligning what is left again.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -22,13 +25,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
-from quarry.llm.words import hash_slices, mix, row_slices, text_bytes, word_bounds
+from quarry.llm.words import IS_SPACE, hash_slices, mix, row_slices, text_bytes, word_bounds
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
 #: Words that a repeated block must have at least.
 LEAST_WORDS = 10
 
+#: The space between two sentences of a line; ``piece_breaks`` finds the same places in bytes.
+SENTENCE_GAP = re.compile(r"(?<=[.!?])\x20(?=[^\x20\x09-\x0D])")
+_ENDS_SENTENCE = np.zeros(256, dtype=bool)
+_ENDS_SENTENCE[[ord(c) for c in ".!?"]] = True
+
+
+def piece_breaks(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Offsets of the line breaks and sentence gaps in the bytes of a text column."""
+    gap = data == 0x20
+    gap[1:] &= _ENDS_SENTENCE[data[:-1]]
+    gap[:-1] &= ~IS_SPACE[data[1:]]
+    edges = rows[(rows > 0) & (rows < len(data))]
+    gap[edges] = gap[edges - 1] = False  # the bytes beside it belong to another text
+    gap[:1] = gap[-1:] = False
+    return np.flatnonzero(gap | (data == 0x0A))
+
 
 def line_runs(column: pa.Array, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Line hashes of every text, run hashes, and the row bounds into both.
@@ -37,8 +56,8 @@ def line_runs(column: pa.Array, least_words: int) -> tuple[np.ndarray, np.ndarra
     ``least_words`` words; where the text ends before, it is 0.
     """
     data, rows = text_bytes(column)
-    breaks = np.flatnonzero(data == 0x0A)
-    # Each row is cut at its line breaks and at its end.
+    breaks = piece_breaks(data, rows)
+    # Each row is cut at its breaks and at its end.
     row_of = np.searchsorted(rows, breaks, side="right") - 1
     ends = np.concatenate([breaks, rows[1:]])
     order = np.lexsort((ends, np.concatenate([row_of, np.arange(len(column))])))
@@ -141,7 +160,7 @@ def _digest(text: str):
 
 
 def repeated_line_numbers(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Lines to remove from each document: ``doc_id``, ``digest`` of its text, and ``removed`` line numbers.
+    """Pieces to remove from each document: ``doc_id``, ``digest`` of its text, and the numbers ``removed``.
 
     Documents from which nothing is removed have no row.
     """
@@ -166,33 +185,44 @@ def repeated_line_numbers(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     return found.groupBy("doc_id", "digest").agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed"))
 
 
-def without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
-    """Texts without the lines of the given numbers; null where nothing is removed."""
+def without_pieces(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
+    """Texts without the pieces of the given numbers, and how many lines that changed; null where nothing is removed."""
     out = []
     for text, numbers in zip(texts, removed):
-        gone = set() if numbers is None else set(numbers)
-        out.append("\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone) if gone else None)
-    return pd.Series(out, dtype=object)
+        if numbers is None:
+            out.append((None, None))
+            continue
+        gone, at, changed, kept = set(numbers), 0, 0, []
+        for line in text.split("\n"):
+            pieces = SENTENCE_GAP.split(line)
+            rest = [piece for k, piece in enumerate(pieces, at) if k not in gone]
+            at += len(pieces)
+            changed += len(rest) < len(pieces)
+            if rest:
+                kept.append(" ".join(rest))
+        out.append(("\n".join(kept), changed))
+    return pd.DataFrame(out, columns=["text", "changed"]).astype({"text": object, "changed": "Int32"})
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Documents without the line blocks that a document with a smaller id already holds.
+    """Documents without the passages that a document with a smaller id already holds.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns its rows and columns with the
-    remaining ``text``, and the number of ``removed_lines`` in place of any
-    column of that name.  A block is a series of equal lines (A-Z and a-z count
-    as equal) of at least ``least_words`` words.  Of each repeated block the first
+    remaining ``text``, and in place of any column of that name ``removed_lines``,
+    the number of lines removed in whole or in part.  A passage is a series of equal
+    lines or sentences (A-Z and a-z count as equal) of at least ``least_words``
+    words; what is left keeps its line breaks.  Of each repeated passage the first
     document keeps its copy, so nothing is lost from the collection.  Null texts
     stay null, and rows without an id come last.  Rows equal in id and text are
     one document and keep equal texts.
     """
     found = stored(repeated_line_numbers(docs, least_words), "removed").toDF("_of", "_digest", "_removed")
     joined = docs.drop("removed_lines").join(found, F.col("doc_id").eqNullSafe(F.col("_of")) & (_digest("text") == F.col("_digest")), "left")
-    shorter = F.pandas_udf(without_lines, "string")(F.when(F.col("_removed").isNotNull(), F.col("text")), F.col("_removed"))
-    return (joined.withColumn("text", F.coalesce(shorter, "text")).withColumn("removed_lines", F.coalesce(F.size("_removed"), F.lit(0)))
-            .drop("_of", "_digest", "_removed"))
+    shorter = F.pandas_udf(without_pieces, "text string, changed int")(F.when(F.col("_removed").isNotNull(), F.col("text")), F.col("_removed"))
+    return (joined.withColumn("_rest", shorter).withColumn("text", F.coalesce("_rest.text", "text"))
+            .withColumn("removed_lines", F.coalesce("_rest.changed", F.lit(0))).drop("_of", "_digest", "_removed", "_rest"))
 
 
 def line_dedup_job(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without the line blocks that earlier documents hold."""
+    """All documents without the passages that earlier documents hold."""
     return remove_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))

@@ -1,6 +1,8 @@
 import random
 
-from quarry.llm.line_dedup import remove_repeated_lines
+import pyarrow as pa
+
+from quarry.llm.line_dedup import SENTENCE_GAP, line_runs, remove_repeated_lines
 
 SCHEMA = "doc_id bigint, text string, removed string"
 rng = random.Random(8)
@@ -40,6 +42,30 @@ def test_blocks_go_from_later_documents_only(spark):
     assert result[7:] == [None, "", "\n\n"]
 
 
+def test_passages_within_lines(spark):
+    a, b, c, d, e, f, g = (line(n) + end for n, end in zip((12, 3, 15, 4, 12, 6, 11), ".!?...."))
+    texts = [
+        f"{a} {b} {c}\n{d}",
+        f"{e} {a} {b} {c} {f}\n{g}",       # in the middle of a longer line
+        f"{line(5)}. {b} {c}\n\n{line(5)}.  ",  # at a line's end, which keeps its break
+        f"{a}\n{b}\n{c}\n{f}",            # other line breaks
+        f"{d} {b} {f}",                     # short sentences that are no passage
+        ". ", " x. y", "? ",
+    ]
+    result = cleaned(spark, texts)
+    assert result[0] == texts[0]
+    assert result[1] == f"{e} {f}\n{g}"
+    assert result[2] == texts[2].replace(f" {b} {c}", "")
+    assert result[3] == f
+    assert result[4:] == texts[4:]
+
+
+def test_sentence_gaps_are_the_same_in_bytes_and_in_text():
+    texts = ["".join(rng.choice(". !?\n\taé") for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    first = line_runs(pa.array(texts), 10)[2]
+    assert [sum(len(SENTENCE_GAP.split(x)) for x in t.split("\n")) for t in texts] == (first[1:] - first[:-1]).tolist()
+
+
 def test_one_copy_of_every_block_remains(spark):
     blocks = ["\n".join(line(6) for _ in range(rng.randint(2, 4))) for _ in range(12)]
     texts = ["\n".join(rng.sample(blocks, rng.randint(1, 6))) for _ in range(60)]
