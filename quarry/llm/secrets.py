@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -34,28 +35,46 @@ ASSIGNMENT = re.compile(
     r"""(?<![\w.\-])(["']?)(?P<name>[A-Za-z_][\w.\-]*)\1[\x20\t]*(?:=>|:=|=(?!=)|:(?!:|//))[\x20\t]*"""
     r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s,;"'(){}\[\]<>]+))""", re.A)
 
-#: Weight of the words of a name: from 1, a literal under it is taken for a secret.
+#: Weight of the words of a name.  From 1, an ordinary literal under it is taken for a secret; below, only a strong one.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "secrets": 1.0, "token": 1.0, "apikey": 1.0, "credential": 1.0,
-    "credentials": 1.0, "pass": 0.7, "auth": 0.6, "private": 0.6, "access": 0.5, "api": 0.5, "encryption": 0.5, "signing": 0.5, "key": 0.5}
+    "credentials": 1.0, "pass": 0.8, "auth": 0.6, "private": 0.6, "access": 0.5, "api": 0.5, "encryption": 0.5, "signing": 0.5, "key": 0.5}
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-PLACEHOLDER = re.compile(r"(?i)\$|%\(|\{|^(?:x+|\*+|\.+|null|none|true|false|undefined|change_?me|example|your.*|todo|test)$")
+#: Words run together, as in ``dbpass`` or ``accesskey``; what else such a name may hold.
+JOINED = re.compile("|".join(sorted(SENSITIVE, key=len, reverse=True)))
+OWNERS = frozenset("my db sql mysql pg redis user admin root app client server aws smtp mail ftp ssh login account master bot id value".split())
+#: Words that are sensitive at the end of any longer one, and their weight.
+ENDINGS = tuple(word for word, weight in SENSITIVE.items() if weight >= 1)
+#: Values that only refer to others, such as ``${NAME}``, ``$NAME`` or ``{{name}}``, and stand-ins for a value.
+PLACEHOLDER = re.compile(
+    r"(?:(?:\$\{[^{}]*\}|\$\([^()]*\)|\$[A-Za-z_]\w*|\{\{[^{}]*\}\}|\{[^{}]*\}|%\(\w+\)[sd])[:/@.\-]*)+"
+    r"|x+|\*+|\.+|null|none|true|false|undefined|change_?me|example|your.*|todo|test", re.I | re.A)
 
 SPAN_TYPE = "array<struct<kind:string,start:bigint,end:bigint,name:string,score:double>>"
 Span = tuple[str, int, int, str | None, float]
 
 
+@lru_cache(maxsize=100_000)
+def word_weight(word: str) -> float:
+    """Weight of a lower-case word, which may be several run together."""
+    if word in SENSITIVE:
+        return SENSITIVE[word]
+    if OWNERS.issuperset(JOINED.sub(" ", word).split()):
+        return sum(SENSITIVE[part] for part in JOINED.findall(word))
+    return 1.0 if word.endswith(ENDINGS) else 0.0
+
+
 def name_weight(name: str) -> float:
     """How strongly a name says that its value is secret."""
-    return sum(SENSITIVE.get(word.lower(), 0.0) for word in NAME_WORDS.findall(name))
+    return sum(word_weight(word.lower()) for word in NAME_WORDS.findall(name))
 
 
 def literal_strength(value: str, quoted: bool) -> float:
-    """How much a literal looks like a secret value: 0 for prose, numbers and placeholders, up to 1."""
-    if len(value) < 6 or any(c.isspace() for c in value) or PLACEHOLDER.search(value):
+    """How much a literal looks like a secret value: 0 for prose, numbers and placeholders, above 1 for the most varied."""
+    if len(value) < 6 or any(c.isspace() for c in value) or PLACEHOLDER.fullmatch(value):
         return 0.0
     kinds = sum(bool(re.search(p, value)) for p in (r"[a-z]", r"[A-Z]", r"[0-9]", r"[^A-Za-z0-9]"))
-    return min(1.0, 0.25 * kinds + 0.02 * len(set(value)) + 0.25 * quoted) if kinds > 1 or quoted else 0.0
+    return 0.25 * kinds + 0.02 * len(set(value)) + 0.25 * quoted if kinds > 1 or quoted else 0.0
 
 
 def assigned_literals(text: str) -> Iterator[Span]:
@@ -69,10 +88,11 @@ def assigned_literals(text: str) -> Iterator[Span]:
         held = held or (*m.span(part), part != "bare")
         literals[name] = held
         weight = name_weight(name)
-        if weight >= 1:
+        if weight >= 0.5:
             strength = literal_strength(text[held[0]:held[1]], held[2])
-            score = min(1.0, weight / 2 + strength / 2)
-            if strength >= 0.5 and score > best.get(held[:2], (0.0, ""))[0]:
+            score = min(1.0, weight / 2 + min(1.0, strength) / 2)
+            # The less a name says, the stronger its literal must be.
+            if strength >= 0.5 + 2 * max(0.0, 1 - weight) and score > best.get(held[:2], (0.0, ""))[0]:
                 best[held[:2]] = (score, name)
     for (start, end), (score, name) in best.items():
         yield "literal", start, end, name, score
@@ -93,8 +113,9 @@ def find_secrets(text: str | None) -> list[Span]:
     if ":" in text or "=" in text:
         base = sorted(s[1:3] for s in spans)
         reach = list(accumulate((end for _, end in base), max))
-        free = lambda start, end: not (before := bisect_left(base, (end,))) or reach[before - 1] <= start
-        spans += [s for s in assigned_literals(text) if free(s[1], s[2])]
+        # A pattern may end within a literal; only one that holds all of it makes the literal's span needless.
+        held = lambda start, end: (before := bisect_left(base, (start + 1,))) and reach[before - 1] >= end
+        spans += [s for s in assigned_literals(text) if not held(s[1], s[2])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
