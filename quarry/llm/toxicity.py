@@ -10,6 +10,7 @@ and word beginnings, so inflected and compound forms count as well.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import lean_queries
-from quarry.llm.words import SPAN_BYTES, hash_slices, mix, row_slices, text_bytes, word_bounds
+from quarry.llm.words import IS_SPACE, SPAN_BYTES, hash_slices, mix, row_slices, text_bytes, word_bounds
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
@@ -36,6 +37,10 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 #: Costs, as negative log-probabilities: of a lookalike, of a sign that stands for itself before a letter, of a letter
 #: repeated once and more often, and of a separator within a word.
 LOOKALIKE_COST, SIGN_COST, SECOND_COST, REPEAT_COST, SEPARATOR_COST = 0.7, 4.0, 2.5, 0.5, 0.3
+#: From so many doubled letters on, doubling is taken for the disguise and costs no more than other repeats.
+MANY_DOUBLES = 4
+_DOUBLE = re.compile(r"([a-z])\1")
+_GAPS = re.compile(r"[\x00-`{-\x7f]+")
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _CODE = np.full(256, 27, dtype=np.uint8)  # 0 between words, 1 to 26 for letters, 27 for bytes of other letters
@@ -67,10 +72,10 @@ class Restorer:
     """Restores disguised words under a character model: ``cost[a, b, c]`` is -log P(c after a and b)."""
 
     cost: np.ndarray
-    restore: object = field(init=False)
+    restored: object = field(init=False)
 
     def __post_init__(self):
-        self.restore = lru_cache(maxsize=100_000)(self._restore)
+        self.restored = lru_cache(maxsize=100_000)(self._restored)
 
     def __getstate__(self):
         return {"cost": self.cost}
@@ -79,18 +84,25 @@ class Restorer:
         self.cost = state["cost"]
         self.__post_init__()
 
-    def _restore(self, text: str) -> str:
+    def _restored(self, text: bytes) -> str:
+        """The reading of a stretch of text, or nothing if its letters as they stand say the same."""
+        letters = text.decode("utf-8", "ignore")
+        reading = self.restore(letters)
+        return "" if reading == _GAPS.sub(" ", letters).strip() else reading
+
+    def restore(self, text: str) -> str:
         """The likeliest reading of a lower-case stretch of text, in letters and single spaces."""
         cost = self.cost
         paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         run = 0
+        second = SECOND_COST if len(_DOUBLE.findall(text)) < MANY_DOUBLES else REPEAT_COST
         for k, char in enumerate(text):
             run = run + 1 if k and text[k - 1] == char else 1
             options: list[tuple[int | None, float]] = []
             if char in LETTERS:
                 options.append((ord(char) - 96, 0.0))
                 if run > 1:
-                    options.append((None, SECOND_COST if run == 2 else REPEAT_COST))
+                    options.append((None, second if run == 2 else REPEAT_COST))
             elif char in LOOKALIKES:
                 options += [(ord(c) - 96, LOOKALIKE_COST) for c in LOOKALIKES[char]]
                 if not char.isdigit():  # a sign may also just end a word; before a letter it rarely does
@@ -122,16 +134,23 @@ class Restorer:
 
 
 def suspicious_stretches(data: np.ndarray, rows: np.ndarray) -> list[tuple[int, int, int]]:
-    """Row, start and end of stretches of lower-case text that may hold disguised words."""
-    if len(data) < 3:
+    """Row, start and end of stretches of lower-case text that may hold disguised words.
+
+    These are words with a lookalike beside a letter, a letter repeated, or a
+    separator between letters, and single characters set apart.  Many are
+    ordinary words; the character model decides how they read.
+    """
+    if len(data) < 2:
         return []
     letter, lookalike = _IS_LETTER[data], _LOOKALIKE[data]
     odd = np.zeros(len(data), dtype=bool)
     odd[:-1] |= lookalike[:-1] & letter[1:]
-    odd[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
+    odd[1:] |= letter[:-1] & (lookalike[1:] | (data[1:] == data[:-1]))
+    odd[1:-1] |= _SEPARATES[data[1:-1]] & ~IS_SPACE[data[1:-1]] & letter[:-2] & letter[2:]
     starts, ends = word_bounds(data, rows)
     marked = np.searchsorted(starts, np.flatnonzero(odd), side="right") - 1
-    found = {(int(starts[k]), int(ends[k])) for k in np.unique(marked)}
+    marked = np.unique(marked)
+    found = set(zip(starts[marked].tolist(), ends[marked].tolist()))
     # Four or more single characters in a row, each one or two bytes apart.
     starts, ends = word_bounds(data, rows, _SEPARATES)
     single = ends - starts == 1
@@ -143,15 +162,19 @@ def suspicious_stretches(data: np.ndarray, rows: np.ndarray) -> list[tuple[int,
     for first, last in zip(edges[::2], edges[1::2]):
         if last - first >= 3:
             found.add((int(starts[first]), int(ends[last])))
-    return [(int(np.searchsorted(rows, start, side="right")) - 1, start, end) for start, end in sorted(found)]
+    ordered = sorted(found)
+    of_row = np.searchsorted(rows, np.array([start for start, _ in ordered], dtype=np.int64), side="right") - 1
+    return [(row, start, end) for row, (start, end) in zip(of_row.tolist(), ordered)]
 
 
 def word_features(column: pa.Array, restorer: Restorer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row numbers and hashes of all words and word beginnings, restored ones included, and words per row."""
     data, rows = text_bytes(pc.utf8_lower(column))
     restored: dict[int, list[str]] = {}
+    whole_text = data.tobytes()
     for row, start, end in suspicious_stretches(data, rows):
-        restored.setdefault(row, []).append(restorer.restore(data[start:end].tobytes().decode("utf-8", "ignore")))
+        if reading := restorer.restored(whole_text[start:end]):
+            restored.setdefault(row, []).append(reading)
     parts = [(data, rows)]
     if restored:
         parts.append(text_bytes(pa.array([" ".join(restored.get(r, ())) for r in range(len(column))])))

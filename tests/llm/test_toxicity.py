@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.toxicity import fit_restorer, fit_toxicity, score_toxicity, toxicity_job
+from quarry.llm.toxicity import fit_restorer, fit_toxicity, score_toxicity, suspicious_stretches, toxicity_job
+from quarry.llm.words import text_bytes
 
 rng = random.Random(2)
 PLAIN = "the of and river house garden window summer letter paper mountain walking reading idea other under again never little people".split()
@@ -41,6 +42,18 @@ def test_scores(spark, model):
     assert all((scores[i] >= 0.5) == (len(clean) <= i < len(clean) + len(rude)) for i in scores), scores
 
 
+def test_every_disguise_reaches_the_decoder(spark, model):
+    disguised = {"idi07": "idiot", "stuupid": "stupid", "iiddiioott": "idiot", "stu.pid": "stupid", "s.t.u.pid": "stupid", "l-oser": "loser", "moro|\\|": None}
+    for spelt, word in disguised.items():
+        data, rows = text_bytes(pa.array([f"the {spelt} of", "river"]))
+        assert [(row, data[start:end].tobytes().decode()) for row, start, end in suspicious_stretches(data, rows)] == [(0, spelt)]
+        assert word is None or model.restorer.restored(spelt.encode()) == word
+    assert model.restorer.restored(b"letter") == model.restorer.restored(b"little!") == ""
+    rude = [text("idi07", "stuupid", "l-oser"), text("iiddiioott", "stu.pid", "mor0n"), text("s.t.u.pid", "los3r", "mooron")]
+    scored = score_toxicity(spark.createDataFrame(list(enumerate(rude)), "doc_id bigint, text string"), model).collect()
+    assert all(r.score >= 0.5 for r in scored), scored
+
+
 def test_no_labels_and_no_rows(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string, toxic int")
     model = fit_toxicity(none, fit_restorer(none))
