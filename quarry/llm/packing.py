@@ -10,11 +10,9 @@ longer shrink.
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -23,44 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
+from quarry.llm.tokens import encoder
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
 #: Pieces packed together in one task: a few megabytes, and enough for gaps of a few hundredths of a percent.
 PARTITION_PIECES = 100_000
-#: Split pattern that belongs to the byte-level vocabulary.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = {"<|endoftext|>": 50256}
-
-
-@cache
-def _encoder(folder: str):
-    """Text to token ids, set up once per worker.
-
-    ``byte_bpe_50k.tiktoken`` holds the same vocabulary as ``byte_bpe_50k.json``
-    and encodes several times faster.  It refuses some texts with millions of
-    spaces in a row; the JSON file's library encodes those.
-    """
-    import tiktoken
-    from tokenizers import Tokenizer
-
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
-
-    def encode(text: str) -> np.ndarray:
-        try:
-            return fast.encode_to_numpy(text, allowed_special="all")
-        except ValueError:
-            slow = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-            return np.array(slow.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
-
-    return encode
 
 
 def _cut(folder: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(folder)
+        encode = encoder(folder)
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(batch["text"]):
