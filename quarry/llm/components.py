@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import stored
+from quarry.llm.storage import discard, stored
 
 
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = _smallest_neighbour(larger)
         joined = larger.join(least, "a")
         smaller = joined.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        current = stored(smaller.union(least.select("a", F.col("least").alias("b"))).distinct(), "edges")
+        done, current = current, stored(smaller.union(least.select("a", F.col("least").alias("b"))).distinct(), "edges")
+        discard(done, larger)
         before, state = state, _state(current)
         if state == before:
             break

@@ -26,6 +26,8 @@ differ in at least as many n-grams.  It never rules out a link.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.storage import stored
+from quarry.llm.storage import discard, settings, stored
 from quarry.llm.words import mix, row_slices, shingles, split_words
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
@@ -43,6 +45,17 @@ COUNTING_FRAGMENTS = 8
 #: 64-bit words of a parity sketch.
 SKETCH_WORDS = 8
 SKETCH = [f"s{k}" for k in range(SKETCH_WORDS)]
+#: Most n-grams in a key of a small set, and most such keys.
+SMALL_KEY = 3
+SMALL_KEYS = 64
+#: Texts are compared by few documents; Spark filters the scan by a Bloom filter of fixed size, so that only these are shuffled.
+BLOOM = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1t",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 26),
+}
 
 
 def distinct_ngrams(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,14 +105,34 @@ def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(bounds), (100 - percent) * (top + top * 100 // percent) // (100 + percent)
 
 
-def fragment_keys(rows: np.ndarray, grams: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """One key for each fragment of each row: linked rows with different sets share at least one key.
+def small_key_sizes(percent: int, bounds: np.ndarray) -> np.ndarray:
+    """How many n-grams make up a key of a small set, for each size class.
+
+    Linked sets of a class share at least this many of their first n-grams in
+    hash order.  More n-grams make a key rarer, but a set then has more keys.
+    """
+    out = []
+    for low, high in zip(bounds, np.append(bounds[1:], bounds[-1] * 100 // percent + 1)):
+        shared = -(-percent * int(low) // 100)
+        spare = lambda size: size - -(-percent * size // 100)
+        fit = [m for m in range(1, min(SMALL_KEY, shared) + 1) if comb(spare(int(high) * 100 // percent) + m, m) <= SMALL_KEYS]
+        out.append(max(fit, default=1))
+    return np.array(out)
 
-    Fragments of a single n-gram say little and are left out, as empty ones are.
-    There are enough fragments for linked sets to agree in another one; rows
-    with too many such fragments for that have keys for all of them.
+
+def fragment_keys(rows: np.ndarray, grams: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each row: linked rows with different sets share at least one.
+
+    A key is what a row has in one fragment.  Fragments of a single n-gram say
+    little and are left out, as empty ones are.  There are enough fragments for
+    linked sets to agree in another one, except if both sets are small and
+    leave many fragments thin.  Such rows have further keys: of linked rows with
+    spare room for ``k`` different n-grams, the first ``k + m`` n-grams in hash
+    order have ``m`` in common, so each choice of ``m`` of them is a key.
     """
     bounds, differ = size_classes(percent, int(sizes.max(initial=1)))
+    chosen = small_key_sizes(percent, bounds)
+    first = np.append(0, np.cumsum(np.bincount(rows, minlength=len(sizes))))
     own = np.searchsorted(bounds, sizes, side="right") - 1
     out_rows, out_keys = [], []
     for level in (own, own - 1):
@@ -118,13 +151,14 @@ def fragment_keys(rows: np.ndarray, grams: np.ndarray, sizes: np.ndarray, percen
             row, fragment = row[starts], fragment[starts]
             thin = (fragments > 0) & (np.bincount(row[several], minlength=len(sizes)) <= changes)
             place = mix((level[row].astype(np.uint64) << np.uint64(40)) + fragment)
-            wanted = several | thin[row]
-            out_rows.append(row[wanted])
-            out_keys.append(mix(held ^ place)[wanted])
-        for r in np.flatnonzero(thin):
-            free = np.setdiff1d(np.arange(fragments[r]), fragment[row == r]).astype(np.uint64)
-            out_rows.append(np.full(len(free), r))
-            out_keys.append(mix((np.uint64(level[r]) << np.uint64(40)) + free))
+            out_rows.append(row[several])
+            out_keys.append(mix(held ^ place)[several])
+            for r in np.flatnonzero(thin):
+                own_grams, m = grams[first[r]:first[r + 1]], int(chosen[level[r]])
+                prefix = mix(own_grams[:len(own_grams) - -(-percent * len(own_grams) // 100) + m] ^ np.uint64(0x3C6EF372FE94F82B))
+                keys = np.array([prefix[list(some)].sum() for some in combinations(range(len(prefix)), m)], dtype=np.uint64)
+                out_rows.append(np.full(len(keys), r))
+                out_keys.append(mix(keys + np.uint64(level[r])))
     if not out_rows:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     return np.concatenate(out_rows), np.concatenate(out_keys).view(np.int64)
@@ -222,7 +256,8 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
 
     Sets are compared by 64-bit hashes of their n-grams.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
     sets = stored(texts.mapInArrow(_sets(width), f"doc_id {kind}, n_shingles bigint, set_id bigint, " + ", ".join(f"{s} bigint" for s in SKETCH)), "sets")
@@ -239,18 +274,20 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
 
     tried = met.select(F.col("least").alias("a"), F.col("set_id").alias("b")).union(met.select(F.col("before").alias("a"), F.col("set_id").alias("b"))).distinct()
     tried = stored(tried.join(side("a"), "a").join(side("b"), "b").where(_may_link(percent)).select("a", "b"), "pairs")
-    segments = stored(
-        texts.join(same.select("chosen_id"), F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
-        .mapInArrow(_segments(width, COUNTING_FRAGMENTS), "set_id bigint, fragment int, size bigint, grams array<bigint>")
-        .dropDuplicates(["set_id", "fragment"]), "segments")
+    with settings(spark, BLOOM):
+        # A few other documents may share a hash; their sets are then counted as well or never asked for.
+        chosen = texts.withColumn("hash", F.xxhash64("doc_id")).join(same.where("size > 0").select(F.xxhash64("chosen_id").alias("hash")), "hash", "left_semi")
+        segments = stored(
+            chosen.select("doc_id", "text").mapInArrow(_segments(width, COUNTING_FRAGMENTS), "set_id bigint, fragment int, size bigint, grams array<bigint>")
+            .dropDuplicates(["set_id", "fragment"]), "segments")
 
     links = stored(_links(tried, segments, percent), "links")
     groups = connected_components(links)
     everyone = met.select("key", "set_id").union(met.select("key", F.col("least").alias("set_id"))).distinct()
-    members = stored(_still_apart(everyone, groups), "members")
-    popular = members.join(members.groupBy("key").count(), "key").groupBy("set_id").agg(F.sum("count").alias("meets"))
-    centres = members.join(popular, "set_id").groupBy("key").agg(F.max(F.struct("meets", "set_id")).alias("centre")).select("key", F.col("centre.set_id").alias("a"))
-    spokes = members.join(centres, "key").where("a <> set_id").select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct()
+    apart = stored(_still_apart(everyone, groups), "members")
+    popular = apart.join(apart.groupBy("key").count(), "key").groupBy("set_id").agg(F.sum("count").alias("meets"))
+    centres = apart.join(popular, "set_id").groupBy("key").agg(F.max(F.struct("meets", "set_id")).alias("centre")).select("key", F.col("centre.set_id").alias("a"))
+    spokes = apart.join(centres, "key").where("a <> set_id").select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct()
     spokes = stored(spokes.join(side("a"), "a").join(side("b"), "b").where(_may_link(percent)).select("a", "b").join(tried, ["a", "b"], "left_anti"), "pairs")
     groups = _joined(groups, stored(_links(spokes, segments, percent), "links"))
 
@@ -261,6 +298,7 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
     groups = _joined(groups, stored(_links(rest, segments, percent), "links"))
 
     groups = stored(groups, "groups")
+    discard(met, same, tried, segments, links, apart, spokes, members)
     own = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least_id"))
     own = own.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     names = own.join(own.groupBy("component").agg(F.min("least_id").alias("component_id")), "component").select("set_id", "component_id")

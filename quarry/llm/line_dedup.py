@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import stored
+from quarry.llm.storage import discard, stored
 from quarry.llm.words import IS_SPACE, hash_slices, mix, row_slices, text_bytes, word_bounds
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
@@ -182,7 +182,9 @@ def repeated_line_numbers(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     both = pairs.join(later.withColumnsRenamed({"doc_id": "l_id", "digest": "l_digest"}), F.col("doc_id").eqNullSafe(F.col("l_id")) & (F.col("digest") == F.col("l_digest")))
     both = both.join(earlier, F.col("first_id").eqNullSafe(F.col("e_id")) & (F.col("first_digest") == F.col("e_digest")))
     found = both.select("doc_id", "digest", "lines", "runs", "first_lines", "first_runs").mapInPandas(_align, f"doc_id {kind}, digest bigint, removed array<int>")
-    return found.groupBy("doc_id", "digest").agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed"))
+    removed = stored(found.groupBy("doc_id", "digest").agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed")), "removed")
+    discard(lines)
+    return removed
 
 
 def without_pieces(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
@@ -204,11 +206,11 @@ def without_pieces(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["text", "changed"]).astype({"text": object, "changed": "Int32"})
 
 
-def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, count_column: str = "removed_lines") -> DataFrame:
     """Documents without the passages that a document with a smaller id already holds.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns its rows and columns with the
-    remaining ``text``, and in place of any column of that name ``removed_lines``,
+    remaining ``text``, and in place of any column of that name ``count_column``,
     the number of lines removed in whole or in part.  A passage is a series of equal
     lines or sentences (A-Z and a-z count as equal) of at least ``least_words``
     words; what is left keeps its line breaks.  Of each repeated passage the first
@@ -216,11 +218,11 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     stay null, and rows without an id come last.  Rows equal in id and text are
     one document and keep equal texts.
     """
-    found = stored(repeated_line_numbers(docs, least_words), "removed").toDF("_of", "_digest", "_removed")
-    joined = docs.drop("removed_lines").join(found, F.col("doc_id").eqNullSafe(F.col("_of")) & (_digest("text") == F.col("_digest")), "left")
+    found = repeated_line_numbers(docs, least_words).toDF("_of", "_digest", "_removed")
+    joined = docs.drop(count_column).join(found, F.col("doc_id").eqNullSafe(F.col("_of")) & (_digest("text") == F.col("_digest")), "left")
     shorter = F.pandas_udf(without_pieces, "text string, changed int")(F.when(F.col("_removed").isNotNull(), F.col("text")), F.col("_removed"))
     return (joined.withColumn("_rest", shorter).withColumn("text", F.coalesce("_rest.text", "text"))
-            .withColumn("removed_lines", F.coalesce("_rest.changed", F.lit(0))).drop("_of", "_digest", "_removed", "_rest"))
+            .withColumn(count_column, F.coalesce("_rest.changed", F.lit(0))).drop("_of", "_digest", "_removed", "_rest"))
 
 
 def line_dedup_job(spark: SparkSession, root: str) -> DataFrame:

@@ -109,7 +109,8 @@ def mixed_documents(docs: DataFrame, **options: float) -> DataFrame:
     rest = F.col("_taken") % F.col("_size")
     copies = F.array_repeat(F.lit(None).cast("bigint"), F.floor(F.col("_taken") / F.col("_size")).cast("int"))
     each = joined.withColumn("_words", F.explode(F.concat(copies, F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))))
-    start = F.array_join(F.slice(F.filter(F.split("text", f"{SPACE}+"), lambda w: w != ""), F.lit(1), F.col("_words").cast("int")), " ")
+    # Cut after each word, so that the gaps before the words stay as they are.
+    start = F.array_join(F.slice(F.split("text", f"(?<={WORD})(?={SPACE})"), F.lit(1), F.col("_words").cast("int")), "")
     return each.withColumn("text", F.when(F.col("_words").isNull(), F.col("text")).otherwise(start)).select(docs.columns)
 
 

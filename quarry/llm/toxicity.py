@@ -28,8 +28,8 @@ from quarry.sources.tables import read_table
 
 #: Labelled documents that a model is fitted on at most (about: a seeded hash picks them).
 MOST_LABELLED = 20_000
-#: Words and word beginnings in a model.
-FEATURES = 300
+#: Words and word beginnings enter a model if their share of toxic documents is so many standard errors above that of others.
+SIGNIFICANCE = 2.0
 HEADS = (3, 4, 5, 6, 7, 8)
 
 #: Letters that other characters may stand for.
@@ -122,9 +122,7 @@ class Restorer:
                         state, total, way = (b, code), so_far + extra + cost[a, b, code], (code, path)
                     if state not in best or total < best[state][0]:
                         best[state] = (total, way)
-            # Readings far behind the best one cannot win any more.
-            limit = min(total for total, _ in best.values()) + 12
-            paths = {state: found for state, found in best.items() if found[0] <= limit}
+            paths = best
         _, path = min((total + cost[a, b, 0] * (b > 0), way) for (a, b), (total, way) in paths.items())
         out = []
         while path:
@@ -196,14 +194,14 @@ def word_features(column: pa.Array, restorer: Restorer) -> tuple[np.ndarray, np.
 
 @dataclass
 class ToxicityModel:
-    """Logistic model over log counts of chosen words and word beginnings."""
+    """Logistic model over log counts of chosen words and word beginnings, the text's log length, and 1."""
 
     restorer: Restorer
     features: np.ndarray
     weights: np.ndarray
 
-    def counts(self, column: pa.Array) -> np.ndarray:
-        """One row of inputs per text: log counts of the features, log length, and 1."""
+    def inputs(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, place and value of all inputs that are not 0."""
         rows, hashes, words = word_features(column, self.restorer)
         table = np.zeros(1 << 16, dtype=bool)  # most words are ruled out by the first bits of their hash
         table[(self.features >> np.uint64(48)).astype(np.int64)] = True
@@ -211,22 +209,23 @@ class ToxicityModel:
         rows, hashes = rows[maybe], hashes[maybe]
         at = np.minimum(np.searchsorted(self.features, hashes), max(len(self.features) - 1, 0))
         known = self.features[at] == hashes if len(self.features) else np.zeros(len(hashes), dtype=bool)
-        width = len(self.features) + 2
-        out = np.bincount(rows[known] * width + at[known], minlength=len(column) * width).reshape(len(column), width).astype(np.float32)
-        out = np.log1p(out)
-        out[:, -2] = np.log1p(words) / 5
-        out[:, -1] = 1
-        return out
+        width, every = len(self.features) + 2, np.arange(len(column))
+        cells, counts = np.unique(rows[known] * width + at[known], return_counts=True)
+        return (np.concatenate([cells // width, every, every]), np.concatenate([cells % width, np.full(len(every), width - 2), np.full(len(every), width - 1)]),
+                np.concatenate([np.log1p(counts), np.log1p(words) / 5, np.ones(len(every))]))
 
     def score(self, column: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.counts(column).astype(np.float64) @ self.weights, -30, 30)))
+        rows, places, values = self.inputs(column)
+        return 1 / (1 + np.exp(-np.clip(np.bincount(rows, weights=values * self.weights[places], minlength=len(column)), -30, 30)))
 
 
-def fit_logistic(inputs: np.ndarray, labels: np.ndarray, steps: int = 600, penalty: float = 1e-4) -> np.ndarray:
-    """Weights of a logistic model by Adam over all rows."""
-    weights, mean, square = (np.zeros(inputs.shape[1]) for _ in range(3))
+def fit_logistic(rows: np.ndarray, places: np.ndarray, values: np.ndarray, labels: np.ndarray, width: int, steps: int = 600, penalty: float = 1e-4) -> np.ndarray:
+    """Weights of a logistic model by Adam over all rows, from their inputs that are not 0."""
+    weights, mean, square = (np.zeros(width) for _ in range(3))
     for _ in range(steps):
-        slope = inputs.T @ (1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30))) - labels) / len(labels) + penalty * weights
+        total = np.bincount(rows, weights=values * weights[places], minlength=len(labels))
+        miss = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels
+        slope = np.bincount(places, weights=values * miss[rows], minlength=width) / len(labels) + penalty * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights = weights - 0.03 * mean / (np.sqrt(square) + 1e-6)
     return weights
@@ -245,11 +244,11 @@ def fit_restorer(texts: DataFrame) -> Restorer:
     return Restorer(-np.log((three + 5 * two) / (three.sum(axis=2, keepdims=True) + 5)))
 
 
-def fit_toxicity(labelled: DataFrame, restorer: Restorer, features: int = FEATURES) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, restorer: Restorer, significance: float = SIGNIFICANCE) -> ToxicityModel:
     """Fit a model on ``text`` and ``toxic`` (0 or 1); rows must be bounded in number by the caller.
 
-    Features are those whose share of toxic documents is furthest above that of
-    others.  Without labels of both kinds the model gives every text the same score.
+    Features are all those that toxic documents hold significantly more often
+    than others do, and at least the ten most telling ones.  Without labels of both kinds the model gives every text the same score.
     """
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,18 +273,24 @@ def fit_toxicity(labelled: DataFrame, restorer: Restorer, features: int = FEATUR
     seen = labelled.mapInArrow(occurrences, "feature bigint, bad bigint, good bigint").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     share = (F.col("bad") + F.col("good")) / F.lit(n_bad + n_good)
     gain = (F.col("bad") / n_bad - F.col("good") / n_good) / F.sqrt(share * (1 - share) * (1 / n_bad + 1 / n_good) + 1e-9)
-    best = seen.where(F.col("bad") >= min(5, max(1, n_bad // 4))).orderBy(gain.desc(), "feature").limit(features).select("feature").collect()
+    telling = seen.where(F.col("bad") >= min(5, max(1, n_bad // 4))).select("feature", gain.alias("gain"))
+    best = telling.where(F.col("gain") >= significance).union(telling.orderBy(F.desc("gain"), "feature").limit(10)).select("feature").distinct().collect()
     model = ToxicityModel(restorer, np.sort(np.array([r.feature for r in best], dtype=np.int64).view(np.uint64)), np.zeros(0))
 
     def inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in row_slices(batch["text"]):
-                values = model.counts(batch["text"].slice(start, end - start)).astype(np.float32)
-                yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in values], pa.binary()), batch["toxic"].slice(start, end - start)], names=["inputs", "toxic"])
-
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(inputs, "inputs binary, toxic int").toArrow()
-    matrix = np.frombuffer(b"".join(rows["inputs"].to_pylist()), dtype=np.float32).reshape(rows.num_rows, -1)
-    model.weights = fit_logistic(matrix, rows["toxic"].to_numpy())
+                part = batch.slice(start, end - start)
+                rows, places, values = model.inputs(part["text"])
+                order = np.argsort(rows, kind="stable")
+                ends = np.searchsorted(rows[order], np.arange(part.num_rows + 1))
+                held = lambda x, kind: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x[order], kind))
+                yield pa.RecordBatch.from_arrays([held(places, pa.int32()), held(values, pa.float32()), part["toxic"]], names=["places", "values", "toxic"])
+
+    found = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(inputs, "places array<int>, values array<float>, toxic int").toArrow().combine_chunks()
+    places, values = found["places"].combine_chunks(), found["values"].combine_chunks()
+    rows = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy(zero_copy_only=False))
+    model.weights = fit_logistic(rows, places.flatten().to_numpy(), values.flatten().to_numpy().astype(float), found["toxic"].to_numpy(), len(model.features) + 2)
     return model
 
 

@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from quarry.llm.jaccard import ngram_jaccard_components
+from quarry.llm.jaccard import fragment_keys, ngram_jaccard_components
 
 SCHEMA = "doc_id bigint, text string, component_id string"
 
@@ -72,3 +73,26 @@ def test_empty_table_repeated_rows_and_null_ids(spark):
     result = ngram_jaccard_components(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or -1, r.n_shingles, r.component_id) for r in result if r.n_shingles) == [(-1, 5, 3), (3, 5, 3), (7, 5, 3), (7, 5, 3)]
     assert [(r.doc_id, r.component_id) for r in result if not r.n_shingles] == [(None, None)]
+
+
+@pytest.mark.parametrize("percent", [95, 85, 80, 50, 30])
+def test_linked_sets_share_a_key(percent):
+    draw = np.random.default_rng(percent)
+    for _ in range(400):
+        size = int(draw.integers(1, 30))
+        one = set(draw.integers(0, 2**63, size).tolist())
+        other = set(list(one)[int(draw.integers(0, size // 4 + 1)):]) | set(draw.integers(0, 2**63, int(draw.integers(0, size // 4 + 2))).tolist())
+        if one == other or 100 * len(one & other) < percent * len(one | other):
+            continue
+        sets = [sorted(one), sorted(other)]
+        rows = np.repeat([0, 1], [len(s) for s in sets])
+        of, keys = fragment_keys(rows, np.array(sum(sets, []), dtype=np.uint64), np.array([len(s) for s in sets]), percent)
+        assert set(keys[of == 0].tolist()) & set(keys[of == 1].tolist())
+
+
+def test_unrelated_short_texts_rarely_meet():
+    draw = np.random.default_rng(1)
+    sizes = np.full(20_000, 6)  # nine words in n-grams of four
+    grams = np.sort(draw.integers(0, 2**63, (20_000, 6)).astype(np.uint64), axis=1).ravel()
+    _, keys = fragment_keys(np.repeat(np.arange(20_000), 6), grams, sizes, 85)
+    assert np.unique(keys, return_counts=True)[1].max() < 5

@@ -54,7 +54,7 @@ def test_empty_table_and_texts(spark):
 
 
 def test_mixed_documents_hold_the_words_taken(spark):
-    rows = [(i, " ".join(f"w{k}" for k in range(3 + i % 11)), "ab"[i % 5 == 0], "kept") for i in range(60)] + [(99, None, "a", "kept"), (98, " ", "b", "kept")]
+    rows = [(i, "\n" * (i % 2) + " \n".join(f"w{k}" for k in range(3 + i % 11)), "ab"[i % 5 == 0], "kept") for i in range(60)] + [(99, None, "a", "kept"), (98, " ", "b", "kept")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, size string")
     sizes = document_sizes(docs)
     taken = {r.doc_id: r.taken for r in mix_sources(sizes, cyclic_weights(sizes)).collect()}
