@@ -48,7 +48,7 @@ SKETCH = [f"s{k}" for k in range(SKETCH_WORDS)]
 #: Most n-grams in a key of a small set, and most such keys.
 SMALL_KEY = 3
 SMALL_KEYS = 64
-#: Texts are compared by few documents; Spark filters the scan by a Bloom filter of fixed size, so that only these are shuffled.
+#: Few texts and sets are compared; Spark filters the scans by Bloom filters of fixed size, so that only these are shuffled.
 BLOOM = {
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
@@ -217,16 +217,17 @@ def _may_link(percent: int) -> Column:
 
 
 def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """The candidate pairs whose similarity reaches the threshold.
+    """The stored candidate pairs whose similarity reaches the threshold.
 
     Each fragment of a pair gives a partial overlap; the sum of them decides.
     """
     left = segments.select(F.col("set_id").alias("a"), "fragment", F.col("size").alias("size_a"), F.col("grams").alias("grams_a"))
     right = segments.select(F.col("set_id").alias("b"), "fragment", F.col("size").alias("size_b"), F.col("grams").alias("grams_b"))
-    partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
+    partial = (pairs.where("a <> b").join(left, "a").join(right, ["b", "fragment"])
                .select("a", "b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("common")))
-    return (partial.groupBy("a", "b").agg(F.sum("common").alias("common"), F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b"))
-            .where(f"100 * common >= {percent} * (size_a + size_b - common)").select("a", "b"))
+    sums = partial.groupBy("a", "b").agg(F.sum("common").alias("common"), F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b"))
+    with settings(pairs.sparkSession, BLOOM):
+        return stored(sums.where(f"100 * common >= {percent} * (size_a + size_b - common)").select("a", "b"), "links")
 
 
 def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -281,7 +282,7 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
             chosen.select("doc_id", "text").mapInArrow(_segments(width, COUNTING_FRAGMENTS), "set_id bigint, fragment int, size bigint, grams array<bigint>")
             .dropDuplicates(["set_id", "fragment"]), "segments")
 
-    links = stored(_links(tried, segments, percent), "links")
+    links = _links(tried, segments, percent)
     groups = connected_components(links)
     everyone = met.select("key", "set_id").union(met.select("key", F.col("least").alias("set_id"))).distinct()
     apart = stored(_still_apart(everyone, groups), "members")
@@ -289,16 +290,16 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80,
     centres = apart.join(popular, "set_id").groupBy("key").agg(F.max(F.struct("meets", "set_id")).alias("centre")).select("key", F.col("centre.set_id").alias("a"))
     spokes = apart.join(centres, "key").where("a <> set_id").select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct()
     spokes = stored(spokes.join(side("a"), "a").join(side("b"), "b").where(_may_link(percent)).select("a", "b").join(tried, ["a", "b"], "left_anti"), "pairs")
-    groups = _joined(groups, stored(_links(spokes, segments, percent), "links"))
+    groups = _joined(groups, _links(spokes, segments, percent))
 
     members = stored(_still_apart(everyone, groups).join(same.drop("chosen_id"), "set_id"), "members")
     left, right = (members.select("key", F.col("set_id").alias(x), F.col("component").alias(f"part_{x}"), *[F.col(c).alias(f"{c}_{x}") for c in ("size", *SKETCH)]) for x in "ab")
     rest = left.join(right, "key").where((F.col("a") < F.col("b")) & (F.col("part_a") != F.col("part_b")) & _may_link(percent)).select("a", "b").distinct()
-    rest = rest.join(tried.union(spokes), ["a", "b"], "left_anti")
-    groups = _joined(groups, stored(_links(rest, segments, percent), "links"))
+    rest = stored(rest.join(tried.union(spokes), ["a", "b"], "left_anti"), "pairs")
+    groups = _joined(groups, _links(rest, segments, percent))
 
     groups = stored(groups, "groups")
-    discard(met, same, tried, segments, links, apart, spokes, members)
+    discard(met, same, tried, segments, links, apart, spokes, members, rest)
     own = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least_id"))
     own = own.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     names = own.join(own.groupBy("component").agg(F.min("least_id").alias("component_id")), "component").select("set_id", "component_id")

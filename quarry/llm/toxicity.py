@@ -299,7 +299,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLE
     labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     part = min(1.0, most / max(1, labels.count()))
     chosen = lambda rows: rows if part == 1 else rows.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
-    return chosen(docs.select("doc_id", "text")).join(chosen(labels), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+    # The sample of labels is small by construction, so the texts stay where they are.
+    return chosen(docs.select("doc_id", "text")).join(F.broadcast(chosen(labels)), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
