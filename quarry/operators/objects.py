@@ -162,3 +162,51 @@ def object_inventory_report_job(spark, root):
 
 def lifecycle_action_report_job(spark, root):
     return lifecycle_action_report(Tables(spark, root).object_listing)
+
+
+# --------------------------------------------------------------------------- bucket_storage_history
+
+def bucket_storage_history(listing: DataFrame) -> DataFrame:
+    """Objects and bytes of each bucket at every month's end, current versions apart from older ones.
+
+    An object's last version of a month is its current one until the next month
+    in which it changes.  Each such span adds its size at its start and takes it
+    off at its end, so months are running sums over a small table of changes and
+    no version is repeated for every month it lasts.
+    """
+    month = F.date_trunc("month", "last_modified").cast("date").alias("month")
+    versions = listing.where("not is_dir").dropDuplicates(VERSION_KEY).select(
+        "bucket", "object_name", month, "last_modified", "version_id", F.coalesce("size", F.lit(0)).alias("size"), "is_delete_marker")
+    last = versions.groupBy("bucket", "object_name", "month").agg(F.max_by(
+        F.struct("is_delete_marker", "size"), F.struct("last_modified", "version_id")).alias("v"), F.sum("size").alias("stored"))
+    before = F.lag("v").over(Window.partitionBy("bucket", "object_name").orderBy("month"))  # one row per month at most
+    there = lambda v: F.coalesce((~v["is_delete_marker"]).cast("int"), F.lit(0))
+    held = lambda v: F.when(there(v) == 1, v["size"]).otherwise(0)
+    changes = last.withColumn("before", before).select(
+        "bucket", "month", (there(F.col("v")) - there(F.col("before"))).alias("objects"), (held(F.col("v")) - held(F.col("before"))).alias("current"), "stored")
+    changes = changes.groupBy("bucket", "month").agg(*[F.sum(c).alias(c) for c in ("objects", "current", "stored")])
+    end = changes.agg(F.max("month").alias("end"))
+    months = changes.groupBy("bucket").agg(F.min("month").alias("start")).join(F.broadcast(end)).select(
+        "bucket", F.explode(F.expr("sequence(start, end, interval 1 month)")).alias("month"))
+    so_far = Window.partitionBy("bucket").orderBy("month")
+    total = lambda c: F.sum(F.coalesce(c, F.lit(0))).over(so_far)
+    return months.join(changes, ["bucket", "month"], "left").select(
+        "bucket", "month", total("objects").alias("objects"), total("current").alias("current_bytes"), (total("stored") - total("current")).alias("older_bytes"))
+
+
+def bucket_storage_history_job(spark, root):
+    return bucket_storage_history(Tables(spark, root).object_listing)
+
+
+BUCKET_STORAGE_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT ON (bucket, object_name, version_id) * FROM object_listing WHERE NOT is_dir),
+m AS (SELECT bucket, unnest(generate_series(date_trunc('month', min(last_modified)), (SELECT date_trunc('month', max(last_modified)) FROM v), INTERVAL 1 MONTH))::DATE AS month
+      FROM v GROUP BY bucket),
+r AS (SELECT m.bucket, month, coalesce(size, 0) AS size, is_delete_marker,
+        row_number() OVER (PARTITION BY m.bucket, month, object_name ORDER BY last_modified DESC, version_id DESC NULLS LAST) = 1 AS latest
+      FROM m JOIN v ON v.bucket = m.bucket AND last_modified < month + INTERVAL 1 MONTH)
+SELECT bucket, month, count(*) FILTER (latest AND NOT is_delete_marker) AS objects,
+       CAST(coalesce(sum(size) FILTER (latest AND NOT is_delete_marker), 0) AS BIGINT) AS current_bytes,
+       CAST(coalesce(sum(size) FILTER (NOT latest OR is_delete_marker), 0) AS BIGINT) AS older_bytes
+FROM r GROUP BY 1, 2
+"""

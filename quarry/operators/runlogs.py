@@ -257,3 +257,38 @@ def benchmark_resume_set_job(spark, root):
 
 def benchmark_scale_growth_job(spark, root):
     return benchmark_scale_growth(Tables(spark, root).query_timings)
+
+
+# --------------------------------------------------------------------------- benchmark_mode_comparison
+
+RESULTS_FILE = r"^benchmark/sf(\d+)/([^/]+)/run-[^/]+/raw\.csv$"
+
+
+def benchmark_mode_comparison(timings: DataFrame, modes: dict[str, str]) -> DataFrame:
+    """Two run modes side by side, each query ranked by speed-up within its data scale.
+
+    ``modes`` maps a mode's folder name to its column, the slower mode first.
+    Queries that only one mode finished stay, without a speed-up or a rank.
+    """
+    part = lambda k: F.regexp_extract("results_file", RESULTS_FILE, k)
+    done = timings.where((F.col("status") == "FINISHED") & F.col("avg_s").isNotNull() & F.col("results_file").rlike(RESULTS_FILE)).select(
+        part(1).cast("int").alias("scale_factor"), "query", part(2).alias("mode"), "avg_s")
+    slow, fast = (done.where(F.col("mode") == mode).groupBy("scale_factor", "query").agg(F.avg("avg_s").alias(column)) for mode, column in modes.items())
+    a, b = modes.values()
+    rank = F.rank().over(Window.partitionBy("scale_factor").orderBy(F.desc_nulls_last("speedup")))
+    both = slow.join(fast, ["scale_factor", "query"], "full").withColumn("speedup", F.try_divide(a, b))
+    return both.select("scale_factor", "query", a, b, "speedup", F.when(F.col("speedup").isNotNull(), rank).alias("speedup_rank"))
+
+
+def benchmark_mode_comparison_job(spark, root):
+    return benchmark_mode_comparison(Tables(spark, root).query_timings, {"flat": "flat_s", "cte-cache": "cache_s"})
+
+
+BENCHMARK_MODE_COMPARISON_SQL = r"""
+WITH t AS (
+  SELECT CAST(regexp_extract(results_file, '^benchmark/sf(\d+)/', 1) AS INTEGER) AS scale_factor, query, split_part(results_file, '/', 3) AS mode, avg_s
+  FROM query_timings WHERE status = 'FINISHED' AND avg_s IS NOT NULL AND regexp_matches(results_file, '^benchmark/sf\d+/(flat|cte-cache)/run-[^/]+/raw\.csv$')),
+m AS (SELECT scale_factor, query, avg(avg_s) FILTER (mode = 'flat') AS flat_s, avg(avg_s) FILTER (mode = 'cte-cache') AS cache_s FROM t GROUP BY ALL),
+s AS (SELECT *, flat_s / nullif(cache_s, 0) AS speedup FROM m)
+SELECT *, CAST(CASE WHEN speedup IS NOT NULL THEN rank() OVER (PARTITION BY scale_factor ORDER BY speedup DESC NULLS LAST) END AS INTEGER) AS speedup_rank FROM s
+"""

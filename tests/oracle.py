@@ -16,7 +16,8 @@ import duckdb
 TABLES = (
     "region nation customer supplier part orders lineitem events documents embeddings pages labels "
     "conversations benchmark trip_records gsod_archives object_listing bucket_notifications file_events "
-    "load_samples query_timings county_density census_s1501 bike_rentals people_records payment_objects"
+    "load_samples query_timings county_density census_s1501 bike_rentals people_records payment_objects "
+    "retail_star scene_images binary_documents"
 ).split()
 
 
