@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -177,7 +177,9 @@ def rental_model_train_score_job(spark, root):
 def forecast_pipeline() -> Pipeline:
     return Pipeline(stages=[
         OneHotEncoder(inputCols=["cfips_code", "state_code"], outputCols=["c_v", "s_v"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["c_v", "s_v", "elapsed_scaled"], outputCol="features"),
+        # Scaled anew by the range of the training rows, so later months have no say in it.
+        VectorAssembler(inputCols=["elapsed_scaled"], outputCol="elapsed_v"), MinMaxScaler(inputCol="elapsed_v", outputCol="elapsed_t"),
+        VectorAssembler(inputCols=["c_v", "s_v", "elapsed_t"], outputCol="features"),
         LinearRegression(labelCol="microbusiness_density", featuresCol="features", regParam=0.001),
     ])
 

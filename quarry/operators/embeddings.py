@@ -84,8 +84,7 @@ def rag_prompts(questions: DataFrame, documents: DataFrame, work: str, top: int
     from quarry.operators.knn import knn_search
 
     chunks = recursive_chunks(documents).select("doc_id", "chunk_no", "text")
-    chunk_vecs = hashed_embeddings(chunks).withColumn(
-        "vec_id", F.shiftleft(F.col("doc_id"), 31) + F.col("chunk_no"))  # chunk numbers are ints, so ids stay apart
+    chunk_vecs = hashed_embeddings(chunks).withColumn("vec_id", F.monotonically_increasing_id())  # fixed by the write that follows
     chunk_vecs.write.mode("overwrite").parquet(f"{work}/chunks")
     chunk_vecs = chunks.sparkSession.read.parquet(f"{work}/chunks")
     q = hashed_embeddings(questions.select(F.col("item_id").alias("vec_id"), "text"))

@@ -285,7 +285,7 @@ def channel_profit_rollup(lineitem, orders) -> DataFrame:
     s = s.withColumn("outlet", F.col("l_suppkey"))
     rolled = s.rollup("channel", "outlet").agg(
         F.sum("revenue").alias("sales"),
-        F.sum(F.when(F.col("l_returnflag") == "R", F.col("revenue")).otherwise(F.lit(0.0))).alias("returns"),
+        F.sum(F.when(F.col("l_returnflag") == "R", F.coalesce("revenue", F.lit(0.0))).otherwise(F.lit(0.0))).alias("returns"),
         F.grouping_id().alias("gid"),
     )
     level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).otherwise(2).cast("int")
@@ -299,7 +299,7 @@ CHANNEL_PROFIT_ROLLUP_SQL = f"""
 WITH s AS (
   SELECT {CHANNEL_SQL} AS channel, l_suppkey AS outlet,
          l_extendedprice * (1 - l_discount) AS amount,
-         CASE WHEN l_returnflag = 'R' THEN l_extendedprice * (1 - l_discount) ELSE 0.0 END AS ret
+         CASE WHEN l_returnflag = 'R' THEN coalesce(l_extendedprice * (1 - l_discount), 0.0) ELSE 0.0 END AS ret
   FROM lineitem JOIN orders ON l_orderkey = o_orderkey)
 SELECT channel, outlet, 0 AS level, sum(amount) AS sales, sum(ret) AS returns, sum(amount) - sum(ret) AS profit
 FROM s GROUP BY channel, outlet

@@ -45,6 +45,9 @@ def revenue_by_region_view_job(spark, root):
 
 # --------------------------------------------------------------------------- table_backup_restore
 
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def table_checksum(df: DataFrame) -> DataFrame:
     """(row_count, checksum): an order-independent digest of full row contents.
 
@@ -53,7 +56,8 @@ def table_checksum(df: DataFrame) -> DataFrame:
     of the hashes and the sum of a second, differently seeded hash, which
     multisets of equal rows share and a changed value alters.
     """
-    row = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    row = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {
+        "ignoreNullFields": "false", "timestampFormat": MICROSECONDS, "timestampNTZFormat": MICROSECONDS})
     h1 = F.xxhash64(row).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit(7), row).cast("decimal(38,0)")
     return df.agg(

@@ -4,8 +4,10 @@ import json
 
 import pytest
 
+from quarry.operators.embeddings import rag_prompts
 from quarry.operators.knn import knn_search
 from quarry.operators.records import key_value_typed_columns
+from quarry.operators.retail import channel_profit_rollup
 from quarry.operators.text import chunk_json_records, hydrate_pages, paragraph_chunks
 from quarry.plans.upkeep import table_checksum
 from quarry.sources.exports import export_splits, read_split_copy
@@ -23,7 +25,7 @@ def test_unreadable_page_store_fails_the_job(spark, tmp_path):
 
 
 def test_export_keeps_spaces_empty_texts_and_nulls(spark, tmp_path):
-    rows = [(1, " a ", "x"), (2, "", "x"), (3, None, "y"), (4, 'q"\n,b ', "y")]
+    rows = [(1, " a ", "x"), (2, "", "x"), (3, None, "y"), (4, 'q"\n,b ', "y"), (5, "\\N", "x"), (6, "\\\\a", "x"), (7, "\\", "y")]
     table = spark.createDataFrame(rows, "id bigint, text string, split string")
     for kind, path in export_splits(table, str(tmp_path / "out")).items():
         assert sorted(map(tuple, read_split_copy(spark, path, kind, table.schema).select("id", "text", "split").collect())) == rows, kind
@@ -32,13 +34,15 @@ def test_export_keeps_spaces_empty_texts_and_nulls(spark, tmp_path):
 def test_digest_sees_a_value_move_between_columns(spark):
     digest = lambda row: table_checksum(spark.createDataFrame([row], "a string, b string, c array<int>")).first().checksum
     assert len({digest(r) for r in [(None, "x", [1]), ("x", None, [1]), ("x", None, [1, None])]}) == 3
+    moment = lambda t: table_checksum(spark.sql(f"SELECT TIMESTAMP_NTZ '{t}' AS a, TIMESTAMP '{t}' AS b")).first().checksum
+    assert moment("2024-01-01 00:00:00.000001") != moment("2024-01-01 00:00:00.000002")
 
 
 def test_long_paragraph_numbers_and_text_that_is_no_json(spark):
     docs = spark.createDataFrame([(1, "s", "\n\n".join(["p"] * 1_000_001))], "doc_id bigint, source string, text string")
     assert paragraph_chunks(docs).select("object_name").distinct().count() == 1_000_001
-    events = spark.createDataFrame([(1, "t", '{"k":1} xyz'), (2, "t", '{"k":2}')], "event_id bigint, event_type string, props string")
-    assert [r.k for r in key_value_typed_columns(events).orderBy("event_id").collect()] == [None, 2]
+    events = spark.createDataFrame([(1, "t", '{"k":1} xyz'), (2, "t", '{"k":2}'), (3, "t", '{"k":1},{"k":2}'), (4, "t", '{"k":1},null')], "event_id bigint, event_type string, props string")
+    assert [r.k for r in key_value_typed_columns(events).orderBy("event_id").collect()] == [None, 2, None, None]
 
 
 def test_approximate_search_finds_most_neighbours(spark, data_dir, tmp_path):
@@ -53,3 +57,17 @@ def test_chunk_records_carry_their_own_documents_metadata(spark):
     rows = chunk_json_records(docs).collect()
     found = sorted((r.object_name, *(json.loads(r.record)[k] for k in ("text", "doc_id", "chunk_no", "source", "lang"))) for r in rows)
     assert found == [("0 - 1.json", "a", 1, 0, "web", None), ("0 - 1.json", "c", 1, 0, None, "de"), ("1 - 1.json", "b", 1, 1, "web", None)]
+
+
+def test_returns_without_amounts_are_zero(spark):
+    lines = spark.createDataFrame([(1, 5, None, 0.1, "R")], "l_orderkey long, l_suppkey long, l_extendedprice double, l_discount double, l_returnflag string")
+    orders = spark.createDataFrame([(1, "1-URGENT")], "o_orderkey long, o_orderpriority string")
+    assert {r.returns for r in channel_profit_rollup(lines, orders).collect()} == {0.0}
+
+
+def test_prompts_keep_documents_with_distant_ids_apart(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "apples grow on trees"), (8589934593, "ships sail the sea")], "doc_id long, text string")
+    questions = spark.createDataFrame([(1, "what do apples grow on"), (2, "where do ships sail")], "item_id long, text string")
+    found = {r.item_id: r for r in rag_prompts(questions, docs, str(tmp_path), top=1).collect()}
+    assert [found[k].sources[0][0] for k in (1, 2)] == [1, 8589934593]
+    assert "apples grow on trees" in found[1].prompt and "ships sail the sea" in found[2].prompt
