@@ -35,7 +35,7 @@ from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
 #: Text bytes whose tokens share one small vocabulary.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 4 << 20
 #: Contexts: this many last bytes each, and -1 for the whole word so far.
 CONTEXTS = (0, 1, 2, 3, -1)
 #: Counters per context, as a power of two; fixes the size of the model.
@@ -313,7 +313,8 @@ def score_texts(docs: DataFrame, group_column: str | None = None) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    blocks = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"), _part(docs, group_column).alias("part")).mapInArrow(
+    learnt = docs.where(~F.coalesce("held_out", F.lit(False)))
+    blocks = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"), _part(learnt, group_column).alias("part")).mapInArrow(
         block_rows, f"doc_ids array<{kind}>, held_out array<boolean>, lengths array<bigint>, tokens binary, words array<binary>, counts array<array<bigint>>")
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks", "zstd")
     uses = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "one")).select("block", "number", F.col("one.words").alias("word"), F.col("one.counts").alias("counts"))

@@ -1,10 +1,12 @@
 """Secrets in texts: fixed patterns, and literals assigned to sensitive names.
 
 Three patterns find what looks like a secret by itself.  Beyond them, each text
-is read as source code or configuration: assignments are cut into names and
-literals, a name assigned to another name passes its literal on, and a literal
-is scored by every name it reaches.  So ``K = "hunter-42x"`` followed by
-``db_password = K`` marks the literal although no sensitive word stands near it.
+is read as source code or configuration: a small lexer skips comments and cuts
+assignments into names and literals.  It knows quoted keys, subscripts, type
+annotations, tags, escapes, long strings and strings joined by ``+``.  A name
+assigned to another name passes its literal on, also if it is defined later, and
+a literal is scored by every name it reaches.  So ``K = "hunter-42x"`` and
+``db_password = K`` mark the literal although no sensitive word stands near it.
 """
 
 from __future__ import annotations
@@ -30,10 +32,17 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: ``name = value`` of shell, properties and program code, ``name: value`` of YAML and JSON.
-ASSIGNMENT = re.compile(
-    r"""(?<![\w.\-])(["']?)(?P<name>[A-Za-z_][\w.\-]*)\1[\x20\t]*(?:=>|:=|=(?!=)|:(?!:|//))[\x20\t]*"""
-    r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s,;"'(){}\[\]<>]+))""", re.A)
+#: One string literal: long, plain with escapes, or in quotes that are escaped themselves.
+STRING = r"""(?:[rbfu]{0,2}(?:\"{3}[\s\S]*?\"{3}|\'{3}[\s\S]*?\'{3}|"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+')|\\"[^"\\\n]*+\\"|\\'[^'\\\n]*+\\')"""
+#: What the lexer tells apart.  ``name = value`` is of shell, properties and program code, ``name: value`` of YAML and JSON.
+LEXER = re.compile(
+    r"""(?:^|(?<=\s))(?:(?:\#|//)[^\n]*|(?P<comment>/\*))"""
+    r"""|<(?P<tag>[A-Za-z_][\w.\-]*)>(?P<inner>[^<>\n]*+)</(?P=tag)>"""
+    r"""|(?<![\w.\-])(?P<quote>\\?["']|)(?P<name>[A-Za-z_][\w.\-]*+)(?P=quote)(?P<keys>(?:\[["']?[\w.\-]*+["']?\])*+)"""
+    r"""(?:[\x20\t]*+:[\x20\t]*+[A-Za-z_][\w.\[\]|,\x20]{0,60}?(?=[\x20\t]*+=(?!=)))?[\x20\t]*+(?:=>|:=|=(?!=)|:(?!:|//))[\x20\t]*+"""
+    rf"""(?:(?P<strings>{STRING}(?:[\x20\t]*+(?:\+\s*+)?+{STRING})*+)|(?P<bare>[^\s,;"'(){{}}\[\]<>]++)(?![(\[]))""", re.A | re.M | re.I)
+PARTS = re.compile(STRING, re.I)
+ESCAPE = re.compile(r"\\(.)")
 
 #: Weight of the words of a name.  From 1, an ordinary literal under it is taken for a secret; below, only a strong one.
 SENSITIVE = {
@@ -77,23 +86,60 @@ def literal_strength(value: str, quoted: bool) -> float:
     return 0.25 * kinds + 0.02 * len(set(value)) + 0.25 * quoted if kinds > 1 or quoted else 0.0
 
 
+Literal = tuple[int, int, str, bool]  # start, end, value, and whether it is quoted
+
+
+def _strings(text: str, start: int, end: int) -> Literal:
+    """The value of one string or several joined ones; the span leaves out the outer quotes."""
+    bounds = []
+    for m in PARTS.finditer(text, start, end):
+        open_at = next(k for k in range(m.start(), m.end()) if text[k] in "\"'")
+        escaped = text[m.start()] == "\\"
+        size = 3 if text[open_at:open_at + 3] in ('"""', "'''") and m.end() - open_at >= 6 else 1
+        bounds.append((open_at + size, m.end() - size - escaped))
+    value = "".join(ESCAPE.sub(r"\1", text[low:high]) for low, high in bounds)
+    return bounds[0][0], bounds[-1][1], value, True
+
+
+def assignments(text: str) -> Iterator[tuple[str, Literal]]:
+    """Names and the literals assigned to them, in order; comments are no code."""
+    last_end, at = text.rfind("*/"), 0
+    while m := LEXER.search(text, at):
+        at = m.end()
+        if m["comment"]:
+            at = text.find("*/", at) + 2 if at <= last_end else at
+        elif m["tag"]:
+            yield m["tag"], (*m.span("inner"), m["inner"], False)
+        elif m["strings"]:
+            yield m["name"] + m["keys"], _strings(text, *m.span("strings"))
+        elif m["bare"]:
+            yield m["name"] + m["keys"], (*m.span("bare"), m["bare"], False)
+
+
 def assigned_literals(text: str) -> Iterator[Span]:
     """Literals of a text that are assigned, directly or through other names, to a sensitive name."""
-    literals: dict[str, tuple[int, int, bool]] = {}  # what each name holds at this point of the text
-    best: dict[tuple[int, int], tuple[float, str]] = {}
-    for m in ASSIGNMENT.finditer(text):
-        part = "bare" if m["bare"] is not None else "double" if m["double"] is not None else "single"
-        name, value = m["name"], m[part]
-        held = literals.get(value) if part == "bare" else None
-        held = held or (*m.span(part), part != "bare")
+    literals: dict[str, Literal] = {}  # what each name holds at this point of the text
+    waiting: dict[str, list[str]] = {}  # names that were given a name without a value so far
+    reached: list[tuple[str, Literal]] = []
+    for name, literal in assignments(text):
+        held = literal if literal[3] else literals.get(literal[2], literal)
+        if not held[3] and held[2] != name and held[2] not in literals and held[2].isidentifier():
+            waiting.setdefault(held[2], []).append(name)
         literals[name] = held
+        todo = [name]
+        while todo:
+            one = todo.pop()
+            reached.append((one, held))
+            todo += waiting.pop(one, ())
+    best: dict[tuple[int, int], tuple[float, str]] = {}
+    for name, (start, end, value, quoted) in reached:
         weight = name_weight(name)
         if weight >= 0.5:
-            strength = literal_strength(text[held[0]:held[1]], held[2])
+            strength = literal_strength(value, quoted)
             score = min(1.0, weight / 2 + min(1.0, strength) / 2)
             # The less a name says, the stronger its literal must be.
-            if strength >= 0.5 + 2 * max(0.0, 1 - weight) and score > best.get(held[:2], (0.0, ""))[0]:
-                best[held[:2]] = (score, name)
+            if strength >= 0.5 + 2 * max(0.0, 1 - weight) and score > best.get((start, end), (0.0, ""))[0]:
+                best[start, end] = (score, name)
     for (start, end), (score, name) in best.items():
         yield "literal", start, end, name, score
 
@@ -110,7 +156,7 @@ def find_secrets(text: str | None) -> list[Span]:
     if "AKIA" in text:
         spans += [("access", *m.span(), None, 1.0) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [("hex", *m.span(), None, 1.0) for m in HEX.finditer(text)]
-    if ":" in text or "=" in text:
+    if ":" in text or "=" in text or "</" in text:
         base = sorted(s[1:3] for s in spans)
         reach = list(accumulate((end for _, end in base), max))
         # A pattern may end within a literal; only one that holds all of it makes the literal's span needless.
