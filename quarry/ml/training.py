@@ -1,5 +1,5 @@
-"""Model training and evaluation with MLlib, which trains data-parallel over the
-partitions of the training DataFrame.
+"""Model training and evaluation, data-parallel over the partitions of the
+training DataFrame: with MLlib, and for networks with steps in each task.
 
 Models are saved as ``PipelineModel`` folders under a model store and listed in
 a model table by name and version; scoring always reloads the stored model.
@@ -10,19 +10,24 @@ of prediction DataFrames, never collected row by row.
 from __future__ import annotations
 
 import datetime as dt
+import time
+from collections.abc import Iterator
+from copy import deepcopy
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.knn import valid_vectors
 from quarry.operators.mlprep import date_holdout_split, forecast_errors, microbusiness_features, seeded_split
-from quarry.session import work_path
+from quarry.session import ship_package, work_path
 from quarry.sources.tables import Tables
 
 
@@ -93,40 +98,101 @@ def embedding_classifier_job(spark, root):
 
 # --------------------------------------------------------------------------- mlp_digit_classifier
 
-def mlp_training(spark: SparkSession, embeddings: DataFrame, run_table: str, epochs: int = 10,
-                 hidden: int = 32, seed: int = 42, metric_log: str | None = None, run_id: str = "run-1") -> DataFrame:
-    """Train a feed-forward network epoch by epoch, logging train loss and test accuracy per epoch.
+class Network:
+    """A feed-forward network with one hidden layer, and Adam's running means of its gradient."""
+
+    def __init__(self, inputs: int, hidden: int, classes: int, seed: int):
+        draw = np.random.default_rng(seed)
+        self.shapes = [(inputs, hidden), (hidden,), (hidden, classes), (classes,)]
+        self.weights = np.concatenate([(draw.normal(size=shape) / np.sqrt(shape[0]) if len(shape) > 1 else np.zeros(shape)).ravel() for shape in self.shapes])
+        self.mean, self.square, self.steps = np.zeros_like(self.weights), np.zeros_like(self.weights), 0
+
+    def _parts(self) -> list[np.ndarray]:
+        ends = np.cumsum([np.prod(shape) for shape in self.shapes])
+        return [part.reshape(shape) for part, shape in zip(np.split(self.weights, ends[:-1]), self.shapes)]
+
+    def scores(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hidden values and the log-probability of every class."""
+        w1, b1, w2, b2 = self._parts()
+        hidden = np.tanh(rows @ w1 + b1)
+        out = hidden @ w2 + b2
+        out = out - out.max(axis=1, keepdims=True)
+        return hidden, out - np.log(np.exp(out).sum(axis=1, keepdims=True))
+
+    def learn(self, rows: np.ndarray, labels: np.ndarray, rate: float) -> float:
+        """One Adam step; returns the summed loss of the rows before it."""
+        hidden, logs = self.scores(rows)
+        miss = np.exp(logs)
+        miss[np.arange(len(labels)), labels] -= 1
+        miss /= len(labels)
+        back = (miss @ self._parts()[2].T) * (1 - hidden ** 2)
+        slope = np.concatenate([(rows.T @ back).ravel(), back.sum(axis=0), (hidden.T @ miss).ravel(), miss.sum(axis=0)])
+        self.steps += 1
+        self.mean, self.square = 0.9 * self.mean + 0.1 * slope, 0.999 * self.square + 0.001 * slope ** 2
+        self.weights = self.weights - rate * self.mean / (1 - 0.9 ** self.steps) / (np.sqrt(self.square / (1 - 0.999 ** self.steps)) + 1e-8)
+        return float(-logs[np.arange(len(labels)), labels].sum())
+
+
+def _vectors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    rows = batch["vector"].flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(batch.num_rows, -1)
+    return rows, batch["label"].to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _epoch(network: Network, rate: float, size: int):
+    """One task's pass over its rows, in small steps from the shared state."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, n, loss, computing, began = deepcopy(network), 0, 0.0, 0.0, time.perf_counter()
+        for batch in batches:
+            start = time.perf_counter()
+            rows, labels = _vectors(batch)
+            for at in range(0, len(rows), size):
+                loss += own.learn(rows[at:at + size], labels[at:at + size], rate)
+            n, computing = n + len(rows), computing + time.perf_counter() - start
+        state = np.concatenate([own.weights, own.mean, own.square]).tobytes()
+        yield pa.RecordBatch.from_pydict({"n": [n], "loss": [loss], "steps": [own.steps], "compute_s": [computing], "elapsed_s": [time.perf_counter() - began], "state": [state]})
+    return run
+
+
+def mlp_training(spark: SparkSession, embeddings: DataFrame, run_table: str, epochs: int = 10, hidden: int = 64, seed: int = 42,
+                 metric_log: str | None = None, run_id: str = "run-1", rate: float = 0.01, step_rows: int = 32) -> DataFrame:
+    """Train a feed-forward network on all workers, logging train loss and test accuracy per epoch.
+
+    In every epoch each task learns from its own rows, in small steps that start
+    from the shared weights and optimiser state; both are then averaged over the
+    tasks, by rows, and carried into the next epoch.  A task returns one state of
+    fixed size.  ``train_loss`` is the mean loss of all training rows as the epoch
+    meets them.
 
     With ``metric_log`` every epoch also appends (run_id, epoch, metric, value)
-    rows: the loss, the epoch's wall-clock seconds and its training seconds.
+    rows: the loss, the tasks' seconds, and the part of these spent computing;
+    the rest went into reading and handing over rows.
     """
-    import time
-
-    data = labelled_vectors(embeddings).cache()
-    train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
-    classes = int(data.agg(F.max("label")).first()[0]) + 1
-    layers = [64, hidden, classes]
-    weights, rows, log = None, [], []
-    for epoch in range(1, epochs + 1):  # one optimiser pass over all training rows per epoch
-        start = time.perf_counter()
-        mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=1, seed=seed, blockSize=128)
-        if weights is not None:
-            mlp = mlp.setInitialWeights(weights)
-        model = mlp.fit(train)
-        trained = time.perf_counter()
-        weights = model.weights
-        prob = F.element_at(vector_to_array("probability"), F.col("label").cast("int") + 1)
-        loss = model.transform(train).agg(F.avg(-F.log(F.greatest(prob, F.lit(1e-12))))).first()[0]
-        acc = model.transform(test).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-        rows.append((epoch, float(loss), float(acc or 0.0)))
-        done = time.perf_counter()
-        log += [(run_id, epoch, "loss", float(loss)), (run_id, epoch, "elapsed_s", done - start),
-                (run_id, epoch, "compute_s", trained - start)]
+    ship_package(spark)
+    data = labelled_vectors(embeddings).select("split", F.col("label").cast("int").alias("label"), F.col("v").alias("vector")).cache()
+    train, test = (data.where(F.col("split") == split).select("label", "vector") for split in ("train", "test"))
+    inputs, classes = data.agg(F.max(F.size("vector")), F.max("label") + 1).first()
+    network, rows, log = Network(inputs or 1, hidden, classes or 1, seed), [], []
+
+    def right(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, labels = _vectors(batch)
+            yield pa.RecordBatch.from_pydict({"n": [len(labels)], "hits": [int((network.scores(vectors)[1].argmax(axis=1) == labels).sum())]})
+
+    for epoch in range(1, epochs + 1):
+        parts = train.mapInArrow(_epoch(network, rate, step_rows), "n bigint, loss double, steps bigint, compute_s double, elapsed_s double, state binary").where("n > 0").collect()
+        n = sum(p.n for p in parts)
+        if not n:
+            break
+        network.weights, network.mean, network.square = np.split(sum(p.n / n * np.frombuffer(p.state) for p in parts), 3)
+        network.steps = max(p.steps for p in parts)
+        tested, hits = test.mapInArrow(right, "n bigint, hits bigint").agg(F.sum("n"), F.sum("hits")).first()
+        loss = sum(p.loss for p in parts) / n
+        rows.append((epoch, loss, hits / tested if tested else 0.0))
+        log += [(run_id, epoch, "loss", loss), (run_id, epoch, "elapsed_s", sum(p.elapsed_s for p in parts)), (run_id, epoch, "compute_s", sum(p.compute_s for p in parts))]
     history = spark.createDataFrame(rows, "epoch int, train_loss double, test_accuracy double")
     if metric_log:
-        spark.createDataFrame(log, "run_id string, epoch int, metric string, value double") \
-            .write.mode("append").parquet(metric_log)
-    history.withColumn("layers", F.lit(str(layers))).write.mode("append").parquet(run_table)
+        spark.createDataFrame(log, "run_id string, epoch int, metric string, value double").write.mode("append").parquet(metric_log)
+    history.withColumn("layers", F.lit(str([inputs, hidden, classes]))).write.mode("append").parquet(run_table)
     data.unpersist()
     return history
 
@@ -208,7 +274,7 @@ def microbusiness_forecast_job(spark, root):
 # --------------------------------------------------------------------------- run_metric_rollup
 
 def run_metric_rollup(log: DataFrame) -> DataFrame:
-    """Per (run, epoch): mean loss, elapsed and compute seconds, and input-output time as their difference."""
+    """Per (run, epoch): mean loss, the tasks' seconds, those spent computing, and the rest, which went into reading rows."""
     def metric(name, agg):
         return agg(F.when(F.col("metric") == name, F.col("value")))
 
