@@ -50,7 +50,9 @@ def fit_text_classifier(inputs: DataFrame, labels: DataFrame, most: int = MOST_L
     if not 0 < target.sum() < len(target):
         return F.lit(float((target.sum() + 1) / (len(target) + 2)))
     middle, spread = table[:, :-1].mean(axis=0), table[:, :-1].std(axis=0) + 1e-6
-    weights = fit_logistic(np.column_stack([(table[:, :-1] - middle) / spread, np.ones(len(table))]), target, steps=1500)
+    scaled = np.column_stack([(table[:, :-1] - middle) / spread, np.ones(len(table))])
+    rows, places = np.indices(scaled.shape)
+    weights = fit_logistic(rows.ravel(), places.ravel(), scaled.ravel(), target, scaled.shape[1], steps=1500)
     total = F.lit(float(weights[-1]))
     for name, weight, centre, width in zip(INPUTS, weights, middle, spread):
         total = total + (F.col(name) - float(centre)) / float(width) * float(weight)
