@@ -29,13 +29,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import stored
+from quarry.llm.storage import discard, stored
 from quarry.llm.words import FOLD, mix, split_words, text_bytes
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
 #: Text bytes whose tokens share one small vocabulary.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 #: Contexts: this many last bytes each, and -1 for the whole word so far.
 CONTEXTS = (0, 1, 2, 3, -1)
 #: Counters per context, as a power of two; fixes the size of the model.
@@ -69,6 +69,7 @@ def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = FOLD[words.data].tobytes()
         spelt = [b"", *(letters[s:e] for s, e in zip(words.starts[places].tolist(), words.ends[places].tolist()))]
         lengths = np.diff(words.first)
+        ends = np.append(0, np.cumsum(words.ends - words.starts + 1))[words.first]
         learnt = ~rows["held_out"].to_numpy().astype(bool)
         group = np.where(learnt, rows["part"].to_numpy(), MOST_GROUPS)
         counts = np.bincount(np.repeat(group, lengths) * (len(places) + 1) + numbers + 1, minlength=(MOST_GROUPS + 1) * (len(places) + 1)).reshape(MOST_GROUPS + 1, -1)
@@ -78,8 +79,8 @@ def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = lambda values, kind: pa.array([values], pa.list_(kind))
         return pa.RecordBatch.from_arrays(
             [pa.ListArray.from_arrays([0, rows.num_rows], rows["doc_id"].combine_chunks() if rows["doc_id"].num_chunks != 1 else rows["doc_id"].chunk(0)),
-             one(~learnt, pa.bool_()), one(lengths, pa.int64()), pa.array([(numbers + 1).astype("<u4").tobytes()], pa.binary()), one(spelt, pa.binary()), pa.ListArray.from_arrays([0, len(counts)], counts)],
-            names=["doc_ids", "held_out", "lengths", "tokens", "words", "counts"])
+             one(~learnt, pa.bool_()), one(lengths, pa.int64()), one(np.diff(ends) + 1, pa.int64()), pa.array([(numbers + 1).astype("<u4").tobytes()], pa.binary()), one(spelt, pa.binary()), pa.ListArray.from_arrays([0, len(counts)], counts)],
+            names=["doc_ids", "held_out", "lengths", "sizes", "tokens", "words", "counts"])
 
     for batch in batches:
         offsets = text_bytes(batch["text"])[1]
@@ -315,7 +316,7 @@ def score_texts(docs: DataFrame, group_column: str | None = None) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     learnt = docs.where(~F.coalesce("held_out", F.lit(False)))
     blocks = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"), _part(learnt, group_column).alias("part")).mapInArrow(
-        block_rows, f"doc_ids array<{kind}>, held_out array<boolean>, lengths array<bigint>, tokens binary, words array<binary>, counts array<array<bigint>>")
+        block_rows, f"doc_ids array<{kind}>, held_out array<boolean>, lengths array<bigint>, sizes array<bigint>, tokens binary, words array<binary>, counts array<array<bigint>>")
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks", "zstd")
     uses = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "one")).select("block", "number", F.col("one.words").alias("word"), F.col("one.counts").alias("counts"))
     by_group = [F.sum(F.col("counts")[g]).alias(f"n{g}") for g in range(MOST_GROUPS)]
@@ -336,14 +337,17 @@ def score_texts(docs: DataFrame, group_column: str | None = None) -> DataFrame:
     mixed = lambda share, n: (1 - share) * n / max(train_tokens, 1) + share * F.greatest("spelt", F.lit(1e-300))
     fits = scored.where("n > 0").agg(*[F.sum(F.col("n") * F.log(mixed(share, F.col("n") - 1))) for share in SPELLING_SHARES]).first()
     share = SPELLING_SHARES[int(np.argmax(fits))] if train_tokens else 1.0
+    discard(vocabulary)
+    # Many rows go back to the blocks, so they hold only what the block can't work out.
     looked_up = uses.select("block", "number", "word").join(scored, "word").select(
-        F.col("block").alias("of_block"), "number", "n", "counts", mixed(share, F.col("n")).alias("chance"), F.octet_length("word").alias("size"))
+        F.col("block").alias("of_block"), "number", "counts", F.log(F.greatest("spelt", F.lit(1e-300))).cast("float").alias("spelt"))
 
     def total(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.take(np.argsort(right["number"].to_numpy()))
-        n, chance, size = (right[c].to_numpy() for c in ("n", "chance", "size"))
+        counts = right["counts"].combine_chunks().flatten().to_numpy().reshape(right.num_rows, -1).T
+        n = counts.sum(axis=0)
+        chance = (1 - share) * n / max(train_tokens, 1) + share * np.exp(right["spelt"].to_numpy().astype(np.float64))
         base = np.log10((n + 1) / (train_tokens + distinct + 1))
-        counts = right["counts"].combine_chunks().flatten().to_numpy().reshape(len(n), -1).T
         used = sizes[:, 0] > 0
         # A group's own frequencies, with a tenth of those of all texts.
         chances = 0.1 * chance + 0.9 * (chance + (1 - share) * (counts[used] / sizes[used] - n / max(train_tokens, 1))) if used.any() else chance[None]
@@ -356,10 +360,10 @@ def score_texts(docs: DataFrame, group_column: str | None = None) -> DataFrame:
             score = adapt_to_texts(chances, tokens, lengths)
             out.append(pa.table({
                 "doc_id": left["doc_ids"][row].values, "held_out": left["held_out"][row].values, "n_tokens": lengths, "n_known": add((n > 0).astype(np.int64)),
-                "train_tokens": np.full(len(lengths), train_tokens), "base_score": add(base), "score": score, "bits_per_byte": -score / np.log10(2) / add(size + 1)}))
+                "train_tokens": np.full(len(lengths), train_tokens), "base_score": add(base), "score": score, "bits_per_byte": -score / np.log10(2) / left["sizes"][row].values.to_numpy()}))
         return pa.concat_tables(out)
 
-    return blocks.select("block", "doc_ids", "held_out", "lengths", "tokens").groupBy("block").cogroup(looked_up.groupBy("of_block")).applyInArrow(
+    return blocks.select("block", "doc_ids", "held_out", "lengths", "sizes", "tokens").groupBy("block").cogroup(looked_up.groupBy("of_block")).applyInArrow(
         total, f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, bits_per_byte double")
 
 
