@@ -1,36 +1,41 @@
 """Text probabilities from logistic mixing of bit predictors.
 
-Every token is spelt out in bits: each byte has a prefix code that is shorter
-for frequent bytes, and a final code ends the word.  Several predictors guess
-each bit from counts under hashed contexts: the last zero to three bytes and the
-whole word so far.  A gate picks a set of weights by how much the two longest
-contexts have been seen, the weighted guesses are mixed in the logistic domain,
-and a last step corrects the mix by what came true in similar cases.  Weights and
-corrections are learnt online, word by word, while the vocabulary streams by.
-
-The bit model's probability of a token depends on the token alone, so each
-distinct token of the corpus is spelt once, however often it occurs.  It is mixed
-with the token's own frequency, by a share that fits the training tokens best
-when each is left out of its count.  Inside a text the mix adapts further: words
-the text has used before become likelier, and how much so is weighed up online,
-word by word, by how well it has predicted that text so far.  Texts are cut into blocks with
-their own small vocabularies; counts and scores come back to a block by joins on
-the token, and no table that grows with the corpus is ever broadcast.
+Every word is sorted into one of ``2 ** CLASS_BITS`` classes by its hash, and the
+class of the next word is guessed bit by bit in running text.  Several predictors
+guess each bit from counts under hashed contexts: none, the word two back, the
+word before, and the two words before.  A gate picks a set of weights by how much
+the longest contexts have been seen, the weighted guesses are mixed in the
+logistic domain, and a last step corrects the mix by what came true in similar
+cases.  Weights and corrections are learnt online, text by text, over all training
+texts, each left out of the counts that predict it.
+
+Within its class a word has the share of its own frequency.  That frequency is
+mixed with a second model of the same kind, which spells words out in bits, so
+that words never seen have a probability too: each byte has a prefix code that is
+shorter for frequent bytes, and a final code ends the word.  This depends on the
+word alone, so each distinct word of the corpus is spelt once, however often it
+occurs.  Inside a text the words used before become likelier, by how well they
+have predicted that text so far.
+
+Texts are cut into blocks with their own small vocabularies; counts and scores
+come back to a block by joins on the word.  Only tables of a fixed size are sent
+to all tasks; when the corpus outgrows them, the weights learnt over it move to
+the contexts that still tell something.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import discard, stored
-from quarry.llm.words import FOLD, mix, split_words, text_bytes
+from quarry.llm.storage import discard, lean_queries, stored
+from quarry.llm.words import FOLD, hash_slices, mix, split_words, text_bytes
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
@@ -42,14 +47,20 @@ CONTEXTS = (0, 1, 2, 3, -1)
 SLOT_BITS = 18
 #: Words learnt from or scored at a time.
 STRIDE = 4096
+#: Bits of a word's class, guessed from the words before.
+CLASS_BITS = 8
+#: Contexts of running text: none, the word two back, the word before, the two words before.
+TEXT_CONTEXTS = 4
+#: Counters per context of running text, as a power of two.
+TEXT_SLOT_BITS = 19
+#: Words of running text learnt from or scored at a time.
+TEXT_STRIDE = 1 << 15
 GATES = 25
 CORRECTIONS = 24
 #: Shares of the bit model next to a token's own frequency that are tried.
 SPELLING_SHARES = (0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.8)
 #: How much a text's own vocabulary so far speaks for new words next; each is one adviser, weighed by its success in that text.
 NOVELTY = (0.5, 2.0, 10.0)
-#: Groups of training texts, such as languages, with word frequencies of their own; the smallest ones share the last.
-MOST_GROUPS = 6
 END = 0x20  # ends every word; no word holds a space
 
 
@@ -71,16 +82,15 @@ def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = np.diff(words.first)
         ends = np.append(0, np.cumsum(words.ends - words.starts + 1))[words.first]
         learnt = ~rows["held_out"].to_numpy().astype(bool)
-        group = np.where(learnt, rows["part"].to_numpy(), MOST_GROUPS)
-        counts = np.bincount(np.repeat(group, lengths) * (len(places) + 1) + numbers + 1, minlength=(MOST_GROUPS + 1) * (len(places) + 1)).reshape(MOST_GROUPS + 1, -1)
-        counts[:, 0] = np.bincount(group, minlength=MOST_GROUPS + 1)
-        counts = counts[:MOST_GROUPS].T.astype(np.int64)
-        counts = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * MOST_GROUPS, pa.int32()), pa.array(counts.ravel()))
+        counts = np.bincount(numbers[np.repeat(learnt, lengths)] + 1, minlength=len(places) + 1)
+        counts[0] = learnt.sum()
         one = lambda values, kind: pa.array([values], pa.list_(kind))
+        packed = lambda values: pa.array([values.astype("<u4").tobytes()], pa.binary())
         return pa.RecordBatch.from_arrays(
             [pa.ListArray.from_arrays([0, rows.num_rows], rows["doc_id"].combine_chunks() if rows["doc_id"].num_chunks != 1 else rows["doc_id"].chunk(0)),
-             one(~learnt, pa.bool_()), one(lengths, pa.int64()), one(np.diff(ends) + 1, pa.int64()), pa.array([(numbers + 1).astype("<u4").tobytes()], pa.binary()), one(spelt, pa.binary()), pa.ListArray.from_arrays([0, len(counts)], counts)],
-            names=["doc_ids", "held_out", "lengths", "sizes", "tokens", "words", "counts"])
+             one(~learnt, pa.bool_()), one(lengths, pa.int64()), one(np.diff(ends) + 1, pa.int64()), packed(numbers + 1),
+             packed(np.append(np.uint64(0), words.hashes[places]) & np.uint64(0xFFFFFFFF)), one(spelt, pa.binary()), one(counts, pa.int64())],
+            names=["doc_ids", "held_out", "lengths", "sizes", "tokens", "hashes", "words", "counts"])
 
     for batch in batches:
         offsets = text_bytes(batch["text"])[1]
@@ -118,40 +128,18 @@ def spelling(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass
-class BitModel:
-    """Bit predictors and what mixes them."""
+class Mixer:
+    """Bit predictors and what mixes them; the last two contexts choose the gate."""
 
-    bits: np.ndarray
-    lengths: np.ndarray
     zeros: np.ndarray
     ones: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
 
-    def walk(self, data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every bit of the given words: its word, its value, and its counter under each context."""
-        word = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        depth = np.arange(len(data)) - first[word]
-        contexts = []
-        with np.errstate(over="ignore"):
-            for order in CONTEXTS[:-1]:
-                state = np.full(len(data), order + 1, dtype=np.uint64)
-                for back in range(1, order + 1):
-                    before = np.where(depth >= back, np.roll(data, back), 0).astype(np.uint64)
-                    state = state * np.uint64(257) + before
-                contexts.append(mix(state))
-            # The whole word so far: a running sum of position-dependent letter hashes.
-            sums = np.append(np.uint64(0), np.cumsum(mix(data.astype(np.uint64) + (depth.astype(np.uint64) << np.uint64(8)))))
-            contexts.append(mix(sums[:-1] - sums[first[word]] + np.uint64(0x51ED270B)))
-            sizes = self.lengths[data]
-            at = np.repeat(np.arange(len(data)), sizes)
-            left = np.cumsum(sizes)[at] - np.arange(len(at))  # bits of the byte's code not yet read
-            code = self.bits[data][at]
-            node = ((code | (1 << sizes[at])) >> left).astype(np.uint64)
-            slots = np.empty((len(CONTEXTS), len(at)), dtype=np.int64)
-            for k, context in enumerate(contexts):
-                slots[k] = ((context[at] + node * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + (k << SLOT_BITS)
-        return word[at], (code >> (left - 1)) & 1, slots
+    @classmethod
+    def new(cls, contexts: int, slot_bits: int, *rest: np.ndarray) -> Mixer:
+        size = contexts << slot_bits
+        return cls(np.zeros(size, np.float32), np.zeros(size, np.float32), np.full((contexts, GATES), 0.3), np.zeros((2, GATES * CORRECTIONS)), *rest)
 
     def predict(self, slots: np.ndarray, bit: np.ndarray, own: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Inputs, gates, mixed guesses in the logistic domain and corrected probabilities of a one.
@@ -172,18 +160,93 @@ class BitModel:
         share = table.sum(axis=0)
         return inputs, gate, mixed, np.clip((table[1] + 50 * plain) / (share + 50), 1e-6, 1 - 1e-6)
 
-    def learn(self, data: np.ndarray, first: np.ndarray, times: np.ndarray, rate: float) -> None:
-        """One online step over some words, each weighted by how often it occurs."""
-        word, bit, slots = self.walk(data, first)
+    def learn(self, slots: np.ndarray, bit: np.ndarray, weight: np.ndarray, rate: float) -> None:
+        """One online step over some bits, each with a weight."""
         inputs, gate, mixed, _ = self.predict(slots, bit, 1)
-        weight = times[word].astype(np.float64)
         miss = (bit - 1 / (1 + np.exp(-mixed))) * weight
         total = np.bincount(gate, weights=weight, minlength=GATES) + 1e-9
-        for k in range(len(CONTEXTS)):
+        for k in range(len(slots)):
             self.weights[k] += rate * np.bincount(gate, weights=miss * inputs[k], minlength=GATES) / total
         place = gate * CORRECTIONS + np.clip((mixed + 12).astype(np.int64), 0, CORRECTIONS - 1)
         self.corrections += [np.bincount(place, weights=weight * (bit == value), minlength=GATES * CORRECTIONS) for value in (0, 1)]
 
+    def count(self, walks: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        """Sums of the weights of all zeros and ones by slot, from runs of weights, bits and slots."""
+        total = np.zeros((2, len(self.zeros)))
+        size = len(self.zeros) // len(self.weights)
+        for weight, bit, slots in walks:
+            for k, row in enumerate(slots):
+                for value in (0, 1):
+                    total[value, k * size:(k + 1) * size] += np.bincount(row - k * size, weights=weight * (bit == value), minlength=size)
+        used = np.flatnonzero(total.any(axis=0))
+        return pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0, used]), pa.array(total[1, used])], names=["slot", "zeros", "ones"])
+
+    def trained(self, walks: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        """Weights and corrections after online steps over such runs."""
+        own = replace(self, weights=self.weights.copy(), corrections=self.corrections.copy())
+        total = 0.0
+        for step, (weight, bit, slots) in enumerate(walks):
+            own.learn(slots, bit, weight, 0.5 / (1 + step / 50))
+            total += weight.sum()
+        return pa.RecordBatch.from_arrays(
+            [pa.array([total]), pa.array([own.weights.tobytes()], pa.binary()), pa.array([own.corrections.tobytes()], pa.binary())], names=["n", "weights", "corrections"])
+
+    def fit(self, rows: DataFrame, walks: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]) -> None:
+        """Count under all contexts, then learn how to mix them, in two passes over ``rows``.
+
+        ``walks`` turns rows into runs of weights, bits and slots.  Tasks return
+        tables of a fixed size, which are summed, or averaged by the weight behind them.
+        """
+        def counting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield self.count(walks(batches))
+
+        def mixing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield self.trained(walks(batches))
+
+        with lean_queries(rows.sparkSession):
+            found = (rows.mapInArrow(counting, "slot bigint, zeros double, ones double")
+                     .groupBy("slot").agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")).toArrow())
+            slots = found["slot"].to_numpy()
+            self.zeros[slots], self.ones[slots] = found["zeros"].to_numpy(), found["ones"].to_numpy()
+            parts = rows.mapInArrow(mixing, "n double, weights binary, corrections binary").where("n > 0").collect()
+        if parts:
+            read = lambda r, name: np.frombuffer(r[name]).reshape(getattr(self, name).shape)
+            self.weights = sum(r.n * read(r, "weights") for r in parts) / sum(r.n for r in parts)
+            self.corrections = sum(read(r, "corrections") for r in parts)
+
+
+@dataclass
+class BitModel(Mixer):
+    """Spells words, a byte's prefix code at a time."""
+
+    bits: np.ndarray
+    lengths: np.ndarray
+
+    def walk(self, data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every bit of the given words: its word, its value, and its counter under each context."""
+        word = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        depth = np.arange(len(data)) - first[word]
+        contexts = []
+        with np.errstate(over="ignore"):
+            for order in CONTEXTS[:-1]:
+                state = np.full(len(data), order + 1, dtype=np.uint64)
+                for back in range(1, order + 1):
+                    before = np.where(depth >= back, np.roll(data, back), 0).astype(np.uint64)
+                    state = state * np.uint64(257) + before
+                contexts.append(mix(state))
+            # The whole word so far: a running sum of position-dependent letter hashes.
+            sums = np.append(np.uint64(0), np.cumsum(mix(data.astype(np.uint64) + (depth.astype(np.uint64) << np.uint64(8)))))
+            contexts.append(mix(sums[:-1] - sums[first[word]] + np.uint64(0x51ED270B)))
+            sizes = self.lengths[data]
+            at = np.repeat(np.arange(len(data)), sizes)
+            left = np.cumsum(sizes)[at] - np.arange(len(at))  # bits of the byte's code not yet read
+            code = self.bits[data][at]
+            node = ((code | (1 << sizes[at])) >> left).astype(np.uint64)
+            slots = np.empty((len(CONTEXTS), len(at)), dtype=np.int64)
+            for k, context in enumerate(contexts):
+                slots[k] = ((context[at] + node * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + (k << SLOT_BITS)
+        return word[at], (code >> (left - 1)) & 1, slots
+
     def log10_probability(self, data: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Log probability of each word with its end."""
         word, bit, slots = self.walk(data, first)
@@ -191,6 +254,71 @@ class BitModel:
         return np.bincount(word, weights=np.log10(np.where(bit == 1, chance, 1 - chance)), minlength=len(first) - 1)
 
 
+class TextModel(Mixer):
+    """Guesses the class of each word of running text from the words before."""
+
+    def walk(self, hashes: np.ndarray, before: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Class bits and counter slots, all words' first bits first, from the hashes of the words, of those before and of those two back."""
+        depth = np.arange(CLASS_BITS, dtype=np.uint32)[:, None]
+        word = hashes & np.uint32((1 << CLASS_BITS) - 1)
+        node = ((word | np.uint32(1 << CLASS_BITS)) >> (np.uint32(CLASS_BITS) - depth)) * np.uint32(0x9E3779B1)
+        mask = np.uint32((1 << TEXT_SLOT_BITS) - 1)
+        slots = np.empty((TEXT_CONTEXTS, CLASS_BITS * len(hashes)), dtype=np.int64)
+        both = (before * np.uint32(0x85EBCA6B)) ^ (earlier * np.uint32(0xC2B2AE35) >> np.uint32(7))
+        for k, context in enumerate((np.zeros_like(before), earlier, before, both)):
+            context = context * np.uint32(0x27D4EB2F)
+            slots[k] = (((context ^ (context >> np.uint32(15))) + node) >> np.uint32(3) & mask).ravel()
+            slots[k] += k << TEXT_SLOT_BITS
+        return ((word >> (np.uint32(CLASS_BITS - 1) - depth)) & np.uint32(1)).ravel().astype(np.int64), slots
+
+    def class_log(self, hashes: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Log probability of each word's class, given the words before it in its text."""
+        out = np.empty(len(tokens))
+        for at, own in text_runs(hashes, tokens, lengths):
+            bit, slots = self.walk(*own)
+            chance = self.predict(slots, bit, 0)[3]
+            out[at:at + len(own[0])] = np.log(np.where(bit == 1, chance, 1 - chance)).reshape(CLASS_BITS, -1).sum(axis=0)
+        return out
+
+
+def text_runs(hashes: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """Runs of words: place of the first, and the hashes of the words, of those before and of those two back.
+
+    Before a text's first word stands the end of a text.
+    """
+    words = np.concatenate([np.zeros(2, np.uint32), hashes[tokens]])
+    starts = np.cumsum(lengths) - lengths
+    earlier = words[:-2].copy()
+    earlier[starts] = 0
+    earlier[starts[lengths > 1] + 1] = 0
+    for at in range(0, len(tokens), TEXT_STRIDE):
+        stop = min(at + TEXT_STRIDE, len(tokens))
+        yield at, (words[at + 2:stop + 2], words[at + 1:stop + 1], earlier[at:stop])
+
+
+def running_text(tokens: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Token numbers of a block's texts, each with its end, and their number per text."""
+    return np.insert(np.frombuffer(tokens, dtype="<u4").astype(np.int64), np.cumsum(lengths), 0), lengths + 1
+
+
+def fit_text_model(blocks: DataFrame) -> TextModel:
+    """Learn from the training texts of blocks."""
+    model = TextModel.new(TEXT_CONTEXTS, TEXT_SLOT_BITS)
+
+    def walks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                tokens, lengths = running_text(batch["tokens"][row].as_py(), batch["lengths"][row].values.to_numpy())
+                learnt = ~batch["held_out"][row].values.to_numpy(zero_copy_only=False).astype(bool)
+                tokens, lengths = tokens[np.repeat(learnt, lengths)], lengths[learnt]
+                for _, own in text_runs(np.frombuffer(batch["hashes"][row].as_py(), dtype="<u4"), tokens, lengths):
+                    bit, slots = model.walk(*own)
+                    yield np.ones(len(bit)), bit, slots
+
+    model.fit(blocks.select("held_out", "lengths", "tokens", "hashes"), walks)
+    return model
+
+
 def _strides(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for start in range(0, batch.num_rows, STRIDE):
         part = batch.slice(start, STRIDE)
@@ -201,8 +329,7 @@ def fit_bit_model(vocabulary: DataFrame) -> BitModel:
     """Learn from a table of ``word`` (bytes) and ``n``, its occurrences in the training texts.
 
     Three passes over the distinct words: byte counts for the codes, context
-    counters, and mixing weights.  Tasks return tables of a fixed size, which are
-    summed, or averaged by the number of words behind them.
+    counters, and mixing weights.
     """
     learnt = vocabulary.where("n > 0").select("word", "n")
 
@@ -216,54 +343,25 @@ def fit_bit_model(vocabulary: DataFrame) -> BitModel:
     found = learnt.mapInArrow(byte_counts, "slot bigint, n double").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(256)
     counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-    size = len(CONTEXTS) << SLOT_BITS
-    weights = np.full((len(CONTEXTS), GATES), 0.3)
-    model = BitModel(*byte_codes(counts), np.zeros(size, np.float32), np.zeros(size, np.float32), weights, np.zeros((2, GATES * CORRECTIONS)))
+    model = BitModel.new(len(CONTEXTS), SLOT_BITS, *byte_codes(counts))
 
-    def context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, size))
+    def walks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in batches:
             for part, data, first in _strides(batch):
                 word, bit, slots = model.walk(data, first)
-                times = part["n"].to_numpy()[word].astype(np.float64)
-                for row in slots:
-                    low = row[0] >> SLOT_BITS << SLOT_BITS if len(row) else 0
-                    for value in (0, 1):
-                        total[value, low:low + (1 << SLOT_BITS)] += np.bincount(row - low, weights=times * (bit == value), minlength=1 << SLOT_BITS)
-        used = np.flatnonzero(total.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0, used]), pa.array(total[1, used])], names=["slot", "zeros", "ones"])
-
-    found = (learnt.mapInArrow(context_counts, "slot bigint, zeros double, ones double")
-             .groupBy("slot").agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")).toArrow())
-    slots = found["slot"].to_numpy()
-    model.zeros[slots], model.ones[slots] = found["zeros"].to_numpy(), found["ones"].to_numpy()
+                yield part["n"].to_numpy()[word].astype(np.float64), bit, slots
 
-    def mixing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = BitModel(model.bits, model.lengths, model.zeros, model.ones, model.weights.copy(), model.corrections.copy())
-        step, words = 0, 0
-        for batch in batches:
-            for part, data, first in _strides(batch):
-                own.learn(data, first, part["n"].to_numpy(), 0.5 / (1 + step / 50))
-                step, words = step + 1, words + part.num_rows
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([words]), pa.array([own.weights.tobytes()], pa.binary()), pa.array([own.corrections.tobytes()], pa.binary())], names=["n", "weights", "corrections"])
-
-    parts = [r for r in learnt.mapInArrow(mixing, "n bigint, weights binary, corrections binary").where("n > 0").collect()]
-    if parts:
-        read = lambda r, name: np.frombuffer(r[name]).reshape(getattr(model, name).shape)
-        model.weights = sum(r.n * read(r, "weights") for r in parts) / sum(r.n for r in parts)
-        model.corrections = sum(read(r, "corrections") for r in parts)
+    model.fit(learnt, walks)
     return model
 
 
 def adapt_to_texts(chances: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Log10 probability of each text, from its tokens and their probabilities out of context.
+    """Log10 probability of each text, from its tokens and their probabilities given the words before.
 
-    ``chances`` has a row for each group of training texts and a column for each
-    token number, ``lengths`` are the tokens per text, at least one each.  Every adviser believes in one group and
-    mixes the text's own earlier words into the prediction, less so the more
-    different words the text has used; weighing the advisers online by their
-    success so far gives the mean of what they give the whole text.
+    ``lengths`` are the tokens per text, at least one each.  Every adviser mixes
+    the text's own earlier words into the prediction, less so the more different
+    words the text has used; weighing the advisers online by their success so far
+    gives the mean of what they give the whole text.
     """
     text = np.repeat(np.arange(len(lengths)), lengths)
     starts = np.cumsum(lengths) - lengths
@@ -277,28 +375,15 @@ def adapt_to_texts(chances: np.ndarray, tokens: np.ndarray, lengths: np.ndarray)
     first_use = (earlier == 0).astype(np.int64)
     different = np.cumsum(first_use) - first_use
     different -= different[starts][text]
-    advice = np.empty((len(chances) * len(NOVELTY), len(lengths)))
-    for g, of_group in enumerate(chances):
-        chance = of_group[tokens]
-        for k, novelty in enumerate(NOVELTY):
-            new_words = np.where(place > 0, novelty * different, 1)
-            advice[k * len(chances) + g] = np.add.reduceat(np.log((earlier + new_words * chance) / (place + new_words)), starts)
+    advice = np.empty((len(NOVELTY), len(lengths)))
+    for k, novelty in enumerate(NOVELTY):
+        new_words = np.where(place > 0, novelty * different, 1)
+        advice[k] = np.add.reduceat(np.log((earlier + new_words * chances) / (place + new_words)), starts)
     best = advice.max(axis=0)
     return (best + np.log(np.exp(advice - best).mean(axis=0))) / np.log(10)
 
 
-def _part(docs: DataFrame, column: str | None) -> Column:
-    """Number of each row's group: the largest ones in order, then all others."""
-    if column is None:
-        return F.lit(0).cast("bigint")
-    known = docs.where(F.col(column).isNotNull()).groupBy(column).count().orderBy(F.desc("count"), column).limit(MOST_GROUPS - 1).collect()
-    number = F.lit(MOST_GROUPS - 1)
-    for k, row in enumerate(known):
-        number = F.when(F.col(column) == row[0], k).otherwise(number)
-    return number.cast("bigint")
-
-
-def score_texts(docs: DataFrame, group_column: str | None = None) -> DataFrame:
+def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probability of every text under a model of those not held out.
 
     ``docs`` has ``doc_id``, ``text`` and a boolean ``held_out``; other columns
@@ -307,63 +392,56 @@ def score_texts(docs: DataFrame, group_column: str | None = None) -> DataFrame:
     occur in training), ``train_tokens``, ``base_score`` (add-one unigram),
     ``score`` and ``bits_per_byte`` (of the words, a gap after each included).
     A null text counts as empty: its only token is the end.
-
-    ``group_column`` may name a column, such as a language, by which training
-    texts are told apart; it says nothing about the text that is scored.
     """
     spark = docs.sparkSession
     ship_package(spark)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    learnt = docs.where(~F.coalesce("held_out", F.lit(False)))
-    blocks = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"), _part(learnt, group_column).alias("part")).mapInArrow(
-        block_rows, f"doc_ids array<{kind}>, held_out array<boolean>, lengths array<bigint>, sizes array<bigint>, tokens binary, words array<binary>, counts array<array<bigint>>")
+    blocks = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out")).mapInArrow(
+        block_rows, f"doc_ids array<{kind}>, held_out array<boolean>, lengths array<bigint>, sizes array<bigint>, tokens binary, hashes binary, words array<binary>, counts array<bigint>")
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks", "zstd")
-    uses = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "one")).select("block", "number", F.col("one.words").alias("word"), F.col("one.counts").alias("counts"))
-    by_group = [F.sum(F.col("counts")[g]).alias(f"n{g}") for g in range(MOST_GROUPS)]
-    vocabulary = uses.groupBy("word").agg(*by_group)
-    groups = [f"n{g}" for g in range(MOST_GROUPS)]
-    vocabulary = stored(vocabulary.select("word", sum(map(F.col, groups)).alias("n"), F.array(*groups).alias("counts")), "vocabulary")
-    distinct, train_tokens, *sizes = vocabulary.agg(F.count(F.when(F.col("n") > 0, 1)), F.sum("n"), *by_group).first()
-    train_tokens = train_tokens or 0
-    sizes = np.array([[size or 0] for size in sizes])
-    model = fit_bit_model(vocabulary)
+    uses = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "one")).select("block", "number", F.col("one.words").alias("word"), F.col("one.counts").alias("n"))
+    vocabulary = stored(uses.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    distinct, train_tokens = vocabulary.agg(F.count(F.when(F.col("n") > 0, 1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    speller, model = fit_bit_model(vocabulary), fit_text_model(blocks)
 
     def probabilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, first in _strides(batch):
-                yield pa.RecordBatch.from_arrays([part["word"], part["n"], part["counts"], pa.array(10 ** model.log10_probability(data, first))], names=["word", "n", "counts", "spelt"])
+                classes = hash_slices(data, first[:-1], first[1:] - 1) & np.uint64((1 << CLASS_BITS) - 1)
+                yield pa.RecordBatch.from_arrays([part["word"], part["n"], pa.array(classes.astype(np.int32)), pa.array(10 ** speller.log10_probability(data, first))], names=["word", "n", "class", "spelt"])
 
-    scored = stored(vocabulary.mapInArrow(probabilities, "word binary, n bigint, counts array<bigint>, spelt double"), "scored")
+    scored = stored(vocabulary.mapInArrow(probabilities, "word binary, n bigint, class int, spelt double"), "scored")
     mixed = lambda share, n: (1 - share) * n / max(train_tokens, 1) + share * F.greatest("spelt", F.lit(1e-300))
     fits = scored.where("n > 0").agg(*[F.sum(F.col("n") * F.log(mixed(share, F.col("n") - 1))) for share in SPELLING_SHARES]).first()
     share = SPELLING_SHARES[int(np.argmax(fits))] if train_tokens else 1.0
+    # Probability of each class without context; what the spelling model leaves to words never seen is spread evenly.
+    spelt, of_class = np.zeros(1 << CLASS_BITS), np.zeros(1 << CLASS_BITS)
+    for row in scored.where("n > 0").groupBy("class").agg(F.sum("n").alias("n"), F.sum("spelt").alias("spelt")).collect():
+        spelt[row["class"]], of_class[row["class"]] = row["spelt"], row["n"]
+    of_class = (1 - share) * of_class / max(train_tokens, 1) + share * (spelt + max(1 - spelt.sum(), 1e-9) / len(spelt))
     discard(vocabulary)
     # Many rows go back to the blocks, so they hold only what the block can't work out.
     looked_up = uses.select("block", "number", "word").join(scored, "word").select(
-        F.col("block").alias("of_block"), "number", "counts", F.log(F.greatest("spelt", F.lit(1e-300))).cast("float").alias("spelt"))
+        F.col("block").alias("of_block"), "number", "n", F.log(F.greatest("spelt", F.lit(1e-300))).cast("float").alias("spelt"))
 
     def total(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.take(np.argsort(right["number"].to_numpy()))
-        counts = right["counts"].combine_chunks().flatten().to_numpy().reshape(right.num_rows, -1).T
-        n = counts.sum(axis=0)
-        chance = (1 - share) * n / max(train_tokens, 1) + share * np.exp(right["spelt"].to_numpy().astype(np.float64))
+        n = right["n"].to_numpy()
         base = np.log10((n + 1) / (train_tokens + distinct + 1))
-        used = sizes[:, 0] > 0
-        # A group's own frequencies, with a tenth of those of all texts.
-        chances = 0.1 * chance + 0.9 * (chance + (1 - share) * (counts[used] / sizes[used] - n / max(train_tokens, 1))) if used.any() else chance[None]
         out = []
         for row in range(left.num_rows):
-            lengths = left["lengths"][row].values.to_numpy()
-            tokens = np.insert(np.frombuffer(left["tokens"][row].as_py(), dtype="<u4").astype(np.int64), np.cumsum(lengths), 0)  # each text ends in token 0
-            lengths = lengths + 1
+            hashes = np.frombuffer(left["hashes"][row].as_py(), dtype="<u4")
+            chance = (1 - share) * n / max(train_tokens, 1) + share * np.exp(right["spelt"].to_numpy().astype(np.float64))
+            chance /= of_class[hashes & np.uint32((1 << CLASS_BITS) - 1)]
+            tokens, lengths = running_text(left["tokens"][row].as_py(), left["lengths"][row].values.to_numpy())
             add = lambda values: np.add.reduceat(values[tokens], np.cumsum(lengths) - lengths)
-            score = adapt_to_texts(chances, tokens, lengths)
+            score = adapt_to_texts(chance[tokens] * np.exp(model.class_log(hashes, tokens, lengths)), tokens, lengths)
             out.append(pa.table({
                 "doc_id": left["doc_ids"][row].values, "held_out": left["held_out"][row].values, "n_tokens": lengths, "n_known": add((n > 0).astype(np.int64)),
                 "train_tokens": np.full(len(lengths), train_tokens), "base_score": add(base), "score": score, "bits_per_byte": -score / np.log10(2) / left["sizes"][row].values.to_numpy()}))
         return pa.concat_tables(out)
 
-    return blocks.select("block", "doc_ids", "held_out", "lengths", "sizes", "tokens").groupBy("block").cogroup(looked_up.groupBy("of_block")).applyInArrow(
+    return blocks.select("block", "doc_ids", "held_out", "lengths", "sizes", "tokens", "hashes").groupBy("block").cogroup(looked_up.groupBy("of_block")).applyInArrow(
         total, f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, bits_per_byte double")
 
 
@@ -374,4 +452,4 @@ def held_out() -> Column:
 
 def text_probability_job(spark: SparkSession, root: str) -> DataFrame:
     """Probability of all documents under a model of six sevenths of them."""
-    return score_texts(read_table(spark, root, "documents").withColumn("held_out", held_out()), "lang")
+    return score_texts(read_table(spark, root, "documents").withColumn("held_out", held_out()))

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.context_mixing import byte_codes, fit_bit_model, score_texts, spelling, text_probability_job
+from quarry.llm.context_mixing import (CLASS_BITS, TEXT_CONTEXTS, TEXT_SLOT_BITS, TextModel, byte_codes, fit_bit_model, held_out, score_texts,
+                                       spelling, text_probability_job)
 
 
 def tokens(text):
@@ -54,3 +55,26 @@ def test_held_out_texts_are_likelier_than_under_word_counts(spark, data_dir):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 7 == 2) for r in result.select("doc_id", "held_out").collect())
     score, base = result.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert score > base
+
+
+def test_word_order_counts(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text").withColumn("held_out", held_out())
+    words = F.split(F.btrim(F.regexp_replace("text", r"\s+", " ")), " ")
+    shuffled = docs.where("held_out").select((-1 - F.col("doc_id")).alias("doc_id"), F.array_join(F.shuffle(words, F.lit(3)), " ").alias("text"), "held_out")
+    result = score_texts(docs.unionByName(shuffled)).where("held_out").groupBy((F.col("doc_id") < 0).alias("shuffled")).agg((F.sum("score") / F.sum("n_tokens")).alias("score"))
+    score = {r.shuffled: r.score for r in result.collect()}
+    assert score[True] < score[False] - 0.05
+
+
+def test_class_probabilities_add_up_to_one():
+    rng = np.random.default_rng(1)
+    model = TextModel.new(TEXT_CONTEXTS, TEXT_SLOT_BITS)
+    model.ones[:] = rng.integers(0, 9, len(model.ones))
+    model.zeros[:] = rng.integers(0, 9, len(model.ones))
+    # One text of three words and its end for each class of its last word.
+    classes = 1 << CLASS_BITS
+    hashes = np.concatenate([[0, 77, 1234567], np.arange(classes)]).astype(np.uint32)
+    tokens = np.stack([np.full(classes, 1), np.full(classes, 2), np.arange(classes) + 3, np.zeros(classes, int)], axis=1).ravel()
+    chance = np.exp(model.class_log(hashes, tokens, np.full(classes, 4))).reshape(classes, 4)
+    assert chance[:, 2].sum() == pytest.approx(1)
+    assert len(set(chance[:, 0])) == len(set(chance[:, 1])) == 1
