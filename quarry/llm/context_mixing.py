@@ -48,13 +48,13 @@ SLOT_BITS = 18
 #: Words learnt from or scored at a time.
 STRIDE = 4096
 #: Bits of a word's class, guessed from the words before.
-CLASS_BITS = 8
+CLASS_BITS = 6
 #: Contexts of running text: none, the word two back, the word before, the two words before.
 TEXT_CONTEXTS = 4
 #: Counters per context of running text, as a power of two.
 TEXT_SLOT_BITS = 19
 #: Words of running text learnt from or scored at a time.
-TEXT_STRIDE = 1 << 15
+TEXT_STRIDE = 1 << 13
 GATES = 25
 CORRECTIONS = 24
 #: Shares of the bit model next to a token's own frequency that are tried.
@@ -88,7 +88,7 @@ def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = lambda values: pa.array([values.astype("<u4").tobytes()], pa.binary())
         return pa.RecordBatch.from_arrays(
             [pa.ListArray.from_arrays([0, rows.num_rows], rows["doc_id"].combine_chunks() if rows["doc_id"].num_chunks != 1 else rows["doc_id"].chunk(0)),
-             one(~learnt, pa.bool_()), one(lengths, pa.int64()), one(np.diff(ends) + 1, pa.int64()), packed(numbers + 1),
+             one(~learnt, pa.bool_()), one(lengths, pa.int64()), one(np.diff(ends) + 1, pa.int64()), pa.array([pa.compress((numbers + 1).astype("<u4").tobytes(), "zstd", asbytes=True)], pa.binary()),
              packed(np.append(np.uint64(0), words.hashes[places]) & np.uint64(0xFFFFFFFF)), one(spelt, pa.binary()), one(counts, pa.int64())],
             names=["doc_ids", "held_out", "lengths", "sizes", "tokens", "hashes", "words", "counts"])
 
@@ -135,55 +135,70 @@ class Mixer:
     ones: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
+    tables: tuple[int, np.ndarray, np.ndarray] | None
 
     @classmethod
     def new(cls, contexts: int, slot_bits: int, *rest: np.ndarray) -> Mixer:
         size = contexts << slot_bits
-        return cls(np.zeros(size, np.float32), np.zeros(size, np.float32), np.full((contexts, GATES), 0.3), np.zeros((2, GATES * CORRECTIONS)), *rest)
+        return cls(np.zeros(size, np.float32), np.zeros(size, np.float32), np.full((contexts, GATES), 0.3), np.zeros((2, GATES * CORRECTIONS)), None, *rest)
 
-    def predict(self, slots: np.ndarray, bit: np.ndarray, own: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Inputs, gates, mixed guesses in the logistic domain and corrected probabilities of a one.
+    def mixed(self, slots: np.ndarray, bit: np.ndarray, own: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+        """Guesses under each context, gates, mixed guesses, all in the logistic domain, and the case for the last correction.
 
-        ``own`` is taken off the counters of the bit's true value: 1 while
+        ``own`` is taken off the counter of the bit's true value: 1 while
         learning, so that no word is predicted from itself.
         """
-        ones = np.maximum(self.ones[slots] - own * bit, 0)
-        zeros = np.maximum(self.zeros[slots] - own * (1 - bit), 0)
-        inputs = np.log((ones + 0.3) / (zeros + 0.3))
-        seen = lambda k: np.minimum(np.log2(ones[k] + zeros[k] + 1), 4).astype(np.int64)
-        gate = seen(-1) * 5 + seen(-2)
-        mixed = np.clip((self.weights[:, gate] * inputs).sum(axis=0), -15, 15)
-        place = np.clip((mixed + 12).astype(np.int64), 0, CORRECTIONS - 1)
-        table = self.corrections[:, gate * CORRECTIONS + place]
-        plain = 1 / (1 + np.exp(-mixed))
+        guesses, seen = self.looked_up(own)
+        at = slots * 2 + bit if own else slots
+        inputs = [guesses[row] for row in at]
+        gate = seen[slots[-1]] * np.int64(5) + seen[slots[-2]]
+        weights = self.weights.astype(np.float32)
+        mixed = weights[0][gate] * inputs[0]
+        for k in range(1, len(inputs)):
+            mixed += weights[k][gate] * inputs[k]
+        np.clip(mixed, -15, 15, out=mixed)
+        return inputs, gate, mixed, gate * CORRECTIONS + np.clip(mixed + 12, 0, CORRECTIONS - 1).astype(np.int64)
+
+    def looked_up(self, own: int) -> tuple[np.ndarray, np.ndarray]:
+        """Guess for every slot, if ``own`` for either true value of the bit, and how often the slot was seen, from 0 to 4."""
+        if self.tables is None or self.tables[0] != own:
+            guess = lambda zeros, ones: np.log((np.maximum(ones, 0) + np.float32(0.3)) / (np.maximum(zeros, 0) + np.float32(0.3)))
+            guesses = np.stack([guess(self.zeros - own, self.ones), guess(self.zeros, self.ones - own)], axis=1).ravel() if own else guess(self.zeros, self.ones)
+            seen = np.minimum(np.log2(np.maximum(self.zeros + self.ones - own, 0) + 1), 4).astype(np.int8)
+            self.tables = own, guesses, seen
+        return self.tables[1:]
+
+    def chances(self, slots: np.ndarray, bit: np.ndarray) -> np.ndarray:
+        """Corrected probability of each bit's value."""
+        _, _, mixed, case = self.mixed(slots, bit, 0)
         # The correction counts for more the more often its case has come up.
-        share = table.sum(axis=0)
-        return inputs, gate, mixed, np.clip((table[1] + 50 * plain) / (share + 50), 1e-6, 1 - 1e-6)
+        often = self.corrections.sum(axis=0) + 50
+        one = (self.corrections[1] / often)[case] + (50 / often)[case] / (1 + np.exp(-mixed))
+        np.clip(one, 1e-6, 1 - 1e-6, out=one)
+        return np.where(bit == 1, one, 1 - one)
 
     def learn(self, slots: np.ndarray, bit: np.ndarray, weight: np.ndarray, rate: float) -> None:
         """One online step over some bits, each with a weight."""
-        inputs, gate, mixed, _ = self.predict(slots, bit, 1)
+        inputs, gate, mixed, case = self.mixed(slots, bit, 1)
         miss = (bit - 1 / (1 + np.exp(-mixed))) * weight
         total = np.bincount(gate, weights=weight, minlength=GATES) + 1e-9
-        for k in range(len(slots)):
-            self.weights[k] += rate * np.bincount(gate, weights=miss * inputs[k], minlength=GATES) / total
-        place = gate * CORRECTIONS + np.clip((mixed + 12).astype(np.int64), 0, CORRECTIONS - 1)
-        self.corrections += [np.bincount(place, weights=weight * (bit == value), minlength=GATES * CORRECTIONS) for value in (0, 1)]
+        for k, guess in enumerate(inputs):
+            self.weights[k] += rate * np.bincount(gate, weights=miss * guess, minlength=GATES) / total
+        self.corrections += np.bincount(case * 2 + bit, weights=weight, minlength=2 * GATES * CORRECTIONS).reshape(-1, 2).T
 
     def count(self, walks: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         """Sums of the weights of all zeros and ones by slot, from runs of weights, bits and slots."""
-        total = np.zeros((2, len(self.zeros)))
-        size = len(self.zeros) // len(self.weights)
+        total = np.zeros(2 * len(self.zeros))
         for weight, bit, slots in walks:
-            for k, row in enumerate(slots):
-                for value in (0, 1):
-                    total[value, k * size:(k + 1) * size] += np.bincount(row - k * size, weights=weight * (bit == value), minlength=size)
-        used = np.flatnonzero(total.any(axis=0))
-        return pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0, used]), pa.array(total[1, used])], names=["slot", "zeros", "ones"])
+            for row in slots:
+                np.add.at(total, row * 2 + bit, weight)
+        total = total.reshape(-1, 2)
+        used = np.flatnonzero(total.any(axis=1))
+        return pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used, 0]), pa.array(total[used, 1])], names=["slot", "zeros", "ones"])
 
     def trained(self, walks: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         """Weights and corrections after online steps over such runs."""
-        own = replace(self, weights=self.weights.copy(), corrections=self.corrections.copy())
+        own = replace(self, weights=self.weights.copy(), corrections=self.corrections.copy(), tables=None)
         total = 0.0
         for step, (weight, bit, slots) in enumerate(walks):
             own.learn(slots, bit, weight, 0.5 / (1 + step / 50))
@@ -250,8 +265,7 @@ class BitModel(Mixer):
     def log10_probability(self, data: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Log probability of each word with its end."""
         word, bit, slots = self.walk(data, first)
-        chance = self.predict(slots, bit, 0)[3]
-        return np.bincount(word, weights=np.log10(np.where(bit == 1, chance, 1 - chance)), minlength=len(first) - 1)
+        return np.bincount(word, weights=np.log10(self.chances(slots, bit)), minlength=len(first) - 1)
 
 
 class TextModel(Mixer):
@@ -276,8 +290,7 @@ class TextModel(Mixer):
         out = np.empty(len(tokens))
         for at, own in text_runs(hashes, tokens, lengths):
             bit, slots = self.walk(*own)
-            chance = self.predict(slots, bit, 0)[3]
-            out[at:at + len(own[0])] = np.log(np.where(bit == 1, chance, 1 - chance)).reshape(CLASS_BITS, -1).sum(axis=0)
+            out[at:at + len(own[0])] = np.log(self.chances(slots, bit).reshape(CLASS_BITS, -1).prod(axis=0))
         return out
 
 
@@ -297,8 +310,9 @@ def text_runs(hashes: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> It
 
 
 def running_text(tokens: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token numbers of a block's texts, each with its end, and their number per text."""
-    return np.insert(np.frombuffer(tokens, dtype="<u4").astype(np.int64), np.cumsum(lengths), 0), lengths + 1
+    """Unpacked token numbers of a block's texts, each with its end, and their number per text."""
+    numbers = np.frombuffer(pa.decompress(tokens, 4 * int(lengths.sum()), "zstd"), dtype="<u4")
+    return np.insert(numbers.astype(np.int64), np.cumsum(lengths), 0), lengths + 1
 
 
 def fit_text_model(blocks: DataFrame) -> TextModel:
