@@ -46,7 +46,7 @@ CONTEXTS = (0, 1, 2, 3, -1)
 #: Counters per context, as a power of two; fixes the size of the model.
 SLOT_BITS = 18
 #: Words learnt from or scored at a time.
-STRIDE = 4096
+STRIDE = 1024
 #: Bits of a word's class, guessed from the words before.
 CLASS_BITS = 6
 #: Contexts of running text: none, the word two back, the word before, the two words before.
@@ -56,6 +56,9 @@ TEXT_SLOT_BITS = 19
 #: Words of running text learnt from or scored at a time.
 TEXT_STRIDE = 1 << 13
 GATES = 25
+#: Neighbouring counters that tasks return in one row: a zero and a one for each slot.
+SLOTS_PER_ROW = 16
+COUNTERS = [f"{value}_{place}" for place in range(SLOTS_PER_ROW) for value in ("zeros", "ones")]
 CORRECTIONS = 24
 #: Shares of the bit model next to a token's own frequency that are tried.
 SPELLING_SHARES = (0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.8)
@@ -187,14 +190,14 @@ class Mixer:
         self.corrections += np.bincount(case * 2 + bit, weights=weight, minlength=2 * GATES * CORRECTIONS).reshape(-1, 2).T
 
     def count(self, walks: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        """Sums of the weights of all zeros and ones by slot, from runs of weights, bits and slots."""
+        """Sums of the weights of all zeros and ones, some slots to a row, from runs of weights, bits and slots."""
         total = np.zeros(2 * len(self.zeros))
         for weight, bit, slots in walks:
             for row in slots:
                 np.add.at(total, row * 2 + bit, weight)
-        total = total.reshape(-1, 2)
+        total = total.reshape(-1, 2 * SLOTS_PER_ROW)
         used = np.flatnonzero(total.any(axis=1))
-        return pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used, 0]), pa.array(total[used, 1])], names=["slot", "zeros", "ones"])
+        return pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[used].T.copy())], names=["row", *COUNTERS])
 
     def trained(self, walks: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         """Weights and corrections after online steps over such runs."""
@@ -219,10 +222,11 @@ class Mixer:
             yield self.trained(walks(batches))
 
         with lean_queries(rows.sparkSession):
-            found = (rows.mapInArrow(counting, "slot bigint, zeros double, ones double")
-                     .groupBy("slot").agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")).toArrow())
-            slots = found["slot"].to_numpy()
-            self.zeros[slots], self.ones[slots] = found["zeros"].to_numpy(), found["ones"].to_numpy()
+            found = (rows.mapInArrow(counting, "row bigint, " + ", ".join(f"{name} double" for name in COUNTERS))
+                     .groupBy("row").agg(*[F.sum(name).cast("float").alias(name) for name in COUNTERS]).toArrow())
+            for k, table in enumerate((self.zeros, self.ones)):
+                for place, name in enumerate(COUNTERS[k::2]):
+                    table[found["row"].to_numpy() * SLOTS_PER_ROW + place] = found[name].to_numpy()
             parts = rows.mapInArrow(mixing, "n double, weights binary, corrections binary").where("n > 0").collect()
         if parts:
             read = lambda r, name: np.frombuffer(r[name]).reshape(getattr(self, name).shape)
