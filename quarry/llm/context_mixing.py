@@ -222,8 +222,11 @@ class Mixer:
             yield self.trained(walks(batches))
 
         with lean_queries(rows.sparkSession):
-            found = (rows.mapInArrow(counting, "row bigint, " + ", ".join(f"{name} double" for name in COUNTERS))
-                     .groupBy("row").agg(*[F.sum(name).cast("float").alias(name) for name in COUNTERS]).toArrow())
+            # Written first, so that the shuffle files are gone before the next query.
+            summed = stored(rows.mapInArrow(counting, "row bigint, " + ", ".join(f"{name} double" for name in COUNTERS))
+                            .groupBy("row").agg(*[F.sum(name).cast("float").alias(name) for name in COUNTERS]), "counters")
+            found = summed.toArrow()
+            discard(summed)
             for k, table in enumerate((self.zeros, self.ones)):
                 for place, name in enumerate(COUNTERS[k::2]):
                     table[found["row"].to_numpy() * SLOTS_PER_ROW + place] = found[name].to_numpy()
