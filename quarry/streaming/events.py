@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from quarry.operators.objects import current_objects
 from quarry.session import work_path
-from quarry.sources.tables import Tables
+from quarry.sources.tables import Tables, table_stream
 
 FILE_EVENT_SCHEMA = T.StructType([
     T.StructField("delivery_id", T.LongType()),
@@ -120,13 +120,13 @@ BODY_SCHEMA = T.StructType([
 
 
 def notification_records(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records, quarantine): one row per element of Records, with the object key URL-decoded."""
+    """(records, quarantine): one row per element of Records, with its body's hash and the object key URL-decoded."""
     parsed = bodies.withColumn("j", F.from_json("body", BODY_SCHEMA)).withColumn(
         "valid", F.expr("schema_of_variant(try_parse_json(body))").startswith("OBJECT"))
     ok = F.col("valid") & F.col("j.Records").isNotNull()
     bad = parsed.filter(~F.coalesce(ok, F.lit(False))).select("received_at", "body")
-    recs = parsed.filter(F.coalesce(ok, F.lit(False))).select(F.explode("j.Records").alias("r")).select(
-        F.col("r.s3.bucket.name").alias("bucket"),
+    recs = parsed.filter(F.coalesce(ok, F.lit(False))).select("body_hash", F.explode("j.Records").alias("r")).select(
+        "body_hash", F.col("r.s3.bucket.name").alias("bucket"),
         F.try_url_decode(F.col("r.s3.object.key")).alias("object_key"),
         F.col("r.eventName").alias("event_name"),
         F.col("r.eventTime").alias("event_time"),
@@ -139,13 +139,17 @@ def lookup_objects(records: DataFrame, current: DataFrame) -> DataFrame:
     objs = current.select(F.col("bucket").alias("o_bucket"), "object_name", "size", "etag", "content_type")
     return records.join(
         objs, (F.col("bucket") == F.col("o_bucket")) & (F.col("object_key") == F.col("object_name")), "left"
-    ).select("bucket", "object_key", "event_name", "event_time", F.col("object_name").isNotNull().alias("found"),
+    ).select(*records.columns, F.col("object_name").isNotNull().alias("found"),
              "size", "etag", "content_type")
 
 
 def apply_notifications(spark: SparkSession, batch: DataFrame, seen_table: str, out_table: str,
                         quarantine: str, current: DataFrame) -> None:
-    """Process bodies not seen before (exact repeats count once) and append their lookups."""
+    """Process bodies not seen before (exact repeats count once) and append their lookups.
+
+    Lookups keep the hash of their body: a batch that failed before its bodies
+    were marked as seen adds nothing when it is repeated.
+    """
     bodies = batch.dropDuplicates(["body"]).withColumn("body_hash", F.sha2("body", 256))
     seen = _table_or_none(spark, seen_table)
     if seen is not None:
@@ -155,9 +159,7 @@ def apply_notifications(spark: SparkSession, batch: DataFrame, seen_table: str,
     bad.write.mode("append").parquet(quarantine)
     rows = lookup_objects(recs, current)
     if spark.catalog.tableExists(out_table):
-        key = ["bucket", "object_key", "event_name", "event_time"]
-        done = spark.table(out_table).select(*key)
-        rows = rows.join(done, [F.col(k).eqNullSafe(done[k]) for k in key], "left_anti")
+        rows = rows.join(spark.table(out_table).select("body_hash"), "body_hash", "left_anti").select(*rows.columns)
         rows.write.mode("append").insertInto(out_table)
     else:
         rows.write.saveAsTable(out_table)
@@ -172,13 +174,13 @@ def bucket_event_object_lookup_job(spark, root):
     suffix = work_path(spark, "n").rsplit("/", 1)[-1]
     seen_table, out_table = f"notification_seen_{suffix}", f"notification_lookup_{suffix}"
     current = current_objects(Tables(spark, root).object_listing)
-    stream = folder_stream(spark, root, "bucket_notifications.parquet", NOTIFICATION_SCHEMA)
+    stream = table_stream(spark, root, "bucket_notifications", NOTIFICATION_SCHEMA)
     quarantine = work_path(spark, "notifications", "quarantine")
     q = (stream.writeStream.option("checkpointLocation", work_path(spark, "notifications", "checkpoint"))
          .foreachBatch(lambda df, _id: apply_notifications(spark, df, seen_table, out_table, quarantine, current))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.table(out_table)
+    return spark.table(out_table).drop("body_hash")
 
 
 BUCKET_EVENT_OBJECT_LOOKUP_SQL = """
