@@ -30,10 +30,6 @@ FILE_EVENT_SCHEMA = T.StructType([
 ])
 
 
-def folder_stream(spark: SparkSession, folder: str, glob: str, schema: T.StructType) -> DataFrame:
-    return spark.readStream.schema(schema).option("pathGlobFilter", glob).option("maxFilesPerTrigger", 1).parquet(folder)
-
-
 def latest_per_name(log: DataFrame) -> DataFrame:
     """Cache rows: per file name, the latest delivery by (received_at, delivery_id) and the delivery count."""
     named = log.filter(F.col("data").isNotNull() & F.col("data.file_name").isNotNull())
@@ -76,7 +72,7 @@ def apply_file_events(spark: SparkSession, batch: DataFrame, log_table: str, cac
 def file_event_latest_job(spark, root):
     suffix = work_path(spark, "e").rsplit("/", 1)[-1]
     log_table, cache_table = f"file_event_log_{suffix}", f"file_event_cache_{suffix}"
-    stream = folder_stream(spark, root, "file_events.parquet", FILE_EVENT_SCHEMA)
+    stream = table_stream(spark, root, "file_events", FILE_EVENT_SCHEMA)
     q = (stream.writeStream.option("checkpointLocation", work_path(spark, "file_events", "checkpoint"))
          .foreachBatch(lambda df, _id: apply_file_events(spark, df, log_table, cache_table))
          .trigger(availableNow=True).start())

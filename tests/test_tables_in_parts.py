@@ -32,3 +32,8 @@ def test_notifications_in_several_batches_count_once(spark, tmp_path):
         apply(b)
     apply(batch(body(""), body(" ")), "seen_after_a_failure")  # lookups were stored, but the bodies not yet marked
     assert [(r.object_key, r.size) for r in spark.table(name).collect()] == [("a", 5)] * 2
+
+
+def test_file_events_of_a_table_in_parts(spark, data_dir, tmp_path):
+    found = rows(events.file_event_latest_job(spark, in_parts(spark, data_dir, tmp_path, "file_events")))
+    assert found and found == rows(events.file_event_latest_job(spark, f"{data_dir}/sf0.001"))
