@@ -2,9 +2,10 @@
 
 from uuid import uuid4
 
+import pytest
 from pyspark.sql import functions as F
 
-from quarry.streaming import events
+from quarry.streaming import events, topic
 
 rows = lambda df: sorted((tuple(r) for r in df.collect()), key=str)
 
@@ -37,3 +38,9 @@ def test_notifications_in_several_batches_count_once(spark, tmp_path):
 def test_file_events_of_a_table_in_parts(spark, data_dir, tmp_path):
     found = rows(events.file_event_latest_job(spark, in_parts(spark, data_dir, tmp_path, "file_events")))
     assert found and found == rows(events.file_event_latest_job(spark, f"{data_dir}/sf0.001"))
+
+
+@pytest.mark.parametrize("job", [topic.taxi_topic_to_parquet_job])
+def test_taxi_topic_in_parts(spark, data_dir, tmp_path, job):
+    found = rows(job(spark, in_parts(spark, data_dir, tmp_path, "trip_records")))
+    assert found and found == rows(job(spark, f"{data_dir}/sf0.001"))
