@@ -40,7 +40,7 @@ def test_file_events_of_a_table_in_parts(spark, data_dir, tmp_path):
     assert found and found == rows(events.file_event_latest_job(spark, f"{data_dir}/sf0.001"))
 
 
-@pytest.mark.parametrize("job", [topic.taxi_topic_to_parquet_job])
+@pytest.mark.parametrize("job", [topic.taxi_topic_to_parquet_job, topic.taxi_topic_to_table_job])
 def test_taxi_topic_in_parts(spark, data_dir, tmp_path, job):
     found = rows(job(spark, in_parts(spark, data_dir, tmp_path, "trip_records")))
     assert found and found == rows(job(spark, f"{data_dir}/sf0.001"))
