@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import work_path
-from quarry.sources.tables import read_existing
-from quarry.streaming.topic import decode, record_folder_stream
+from quarry.sources.tables import read_existing, table_stream
+from quarry.streaming.topic import RECORD_SCHEMA, decode
 
 COUNTED = "partition int, offset bigint, batch bigint"
 PARTIAL = "zone bigint, hour timestamp_ntz, trips bigint, revenue double, minutes double, timed bigint, batch bigint"
@@ -64,7 +64,7 @@ def follow_demand(records: DataFrame, store: str, checkpoint: str, trigger: dict
 
 def taxi_zone_hourly_demand_job(spark, root):
     store, checkpoint = work_path(spark, "demand", "store"), work_path(spark, "demand", "checkpoint")
-    follow_demand(record_folder_stream(spark, root, "trip_records.parquet"), store, checkpoint, {"availableNow": True}).awaitTermination()
+    follow_demand(table_stream(spark, root, "trip_records", RECORD_SCHEMA), store, checkpoint, {"availableNow": True}).awaitTermination()
     return zone_hourly_demand(spark, store)
 
 

@@ -5,7 +5,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.streaming import events, topic
+from quarry.streaming import demand, events, topic
 
 rows = lambda df: sorted((tuple(r) for r in df.collect()), key=str)
 
@@ -44,3 +44,9 @@ def test_file_events_of_a_table_in_parts(spark, data_dir, tmp_path):
 def test_taxi_topic_in_parts(spark, data_dir, tmp_path, job):
     found = rows(job(spark, in_parts(spark, data_dir, tmp_path, "trip_records")))
     assert found and found == rows(job(spark, f"{data_dir}/sf0.001"))
+
+
+def test_hourly_demand_of_records_in_parts(spark, data_dir, tmp_path):
+    counts = lambda root: rows(demand.taxi_zone_hourly_demand_job(spark, root).select("zone", "hour", "trips"))
+    found = counts(in_parts(spark, data_dir, tmp_path, "trip_records"))
+    assert found and found == counts(f"{data_dir}/sf0.001")
