@@ -1,21 +1,19 @@
 """Nearest-neighbour search over a vector collection, exact or approximate.
 
-Exact search packs vectors and queries into blocks.  Each pair of blocks is
-compared by one matrix product and sends on only the best few of every query, so
-no candidate pair is ever shuffled or sorted.
-
-For approximate search, vectors are grouped into cells by MLlib k-means (``nlist`` cells) and stored
-partitioned by cell, with the cell centres and radii as a small table.  Every
-query computes its distance to the centres as a column expression (the centre
-set is bounded by ``nlist``) and searches its ``nprobe`` nearest cells through
-an equi-join on the cell id.
-
-Cells larger than ``block_rows`` are split into sub-blocks (the query side is
-replicated per sub-block), so one dense cell cannot overload a task.
+Vectors and queries are packed into blocks.  A task compares a block of queries
+with a series of blocks of vectors by matrix products, and keeps only the best
+few of every query, so no candidate pair is ever shuffled or sorted.
+
+For approximate search, vectors are grouped into cells by MLlib k-means
+(``nlist`` cells) and stored partitioned by cell, with the cell centres as a
+small table.  Every query is compared with the vectors of the ``nprobe`` cells
+whose centres are nearest, which the same search finds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -24,16 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quarry.llm.storage import lean_queries
 from quarry.operators.vectors import vector_problems
-from quarry.session import work_path
+from quarry.session import ship_package, work_path
 from quarry.sources.tables import Tables
 
 DIM = 64
-
-
-def sq_distance(a, b):
-    """Sum of squared differences in double precision."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+#: Bytes of a block of vectors and of a block of queries, and how many blocks of vectors a task compares with one of queries.
+VECTOR_BYTES, QUERY_BYTES, SPAN_BLOCKS = 4 << 20, 8 << 20, 4
+#: Queries in one matrix product, and pairs whose exact distance is taken at once.
+QUERY_ROWS, PAIRS = 512, 1 << 16
 
 
 def valid_vectors(vectors: DataFrame, dim: int = DIM) -> DataFrame:
@@ -41,40 +39,20 @@ def valid_vectors(vectors: DataFrame, dim: int = DIM) -> DataFrame:
         "vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("v"))
 
 
-def build_cells(vectors: DataFrame, path: str, nlist: int = 128, seed: int = 42, block_rows: int = 50_000):
+def build_cells(vectors: DataFrame, path: str, nlist: int = 128, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Cluster the vectors and store them partitioned by cell; returns (cells table, vectors table)."""
     spark = vectors.sparkSession
     n = vectors.count()
     k = max(1, min(nlist, n))
     feats = vectors.withColumn("features", array_to_vector("v"))
     model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="features", predictionCol="cell").fit(feats)
-    assigned = model.transform(feats).select("vec_id", "v", F.col("cell").cast("int").alias("cell"))
+    (model.transform(feats).select("vec_id", "v", F.col("cell").cast("int").alias("cell")).hint("rebalance", "cell")
+     .write.mode("overwrite").partitionBy("cell").parquet(f"{path}/vectors"))
+    stored = spark.read.parquet(f"{path}/vectors")
     centres = spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "cell int, centre array<double>")
-    with_centre = assigned.join(F.broadcast(centres), "cell")
-    stats = with_centre.groupBy("cell").agg(
-        F.count("*").alias("members"),
-        F.max(F.sqrt(sq_distance(F.col("v"), F.col("centre")))).alias("radius"))
-    cells = centres.join(stats, "cell").withColumn(
-        "blocks", F.greatest(F.lit(1), F.ceil(F.col("members") / F.lit(block_rows))).cast("int"))
-    cells.write.mode("overwrite").parquet(f"{path}/cells")
-    cells = spark.read.parquet(f"{path}/cells")
-    blocks = cells.select("cell", "blocks")
-    (assigned.join(F.broadcast(blocks), "cell")
-     .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")).drop("blocks")
-     .write.mode("overwrite").partitionBy("cell").parquet(f"{path}/vectors"))
-    return cells, spark.read.parquet(f"{path}/vectors")
-
-
-def _search(queries: DataFrame, stored: DataFrame, probes: DataFrame, k: int, exclude_self: bool = True) -> DataFrame:
-    """Candidates of each query among the vectors of its probed (cell, block) pairs, best k kept."""
-    cand = probes.join(stored.select(F.col("vec_id").alias("neighbor_id"), F.col("v").alias("nv"), "cell", "block"),
-                       ["cell", "block"])
-    if exclude_self:
-        cand = cand.filter(F.col("neighbor_id") != F.col("query_id"))
-    cand = cand.select(
-        "query_id", "neighbor_id", sq_distance(F.col("qv"), F.col("nv")).alias("distance"))
-    return top_k(cand, k)
+    centres.join(stored.groupBy("cell").agg(F.count("*").alias("members")), "cell").write.mode("overwrite").parquet(f"{path}/cells")
+    return spark.read.parquet(f"{path}/cells"), stored
 
 
 def top_k(cand: DataFrame, k: int) -> DataFrame:
@@ -82,45 +60,95 @@ def top_k(cand: DataFrame, k: int) -> DataFrame:
     return cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def _packed(vectors: DataFrame, dim: int, block_bytes: int, path: str) -> tuple[DataFrame, int]:
-    """One row per block of vectors, ids and doubles as bytes, and the number of blocks."""
-    count = max(1, -(-vectors.count() * dim * 8 // block_bytes))
+def _packed(vectors: DataFrame, dim: int, block_bytes: int, path: str) -> DataFrame:
+    """One row per block of vectors of a cell, ids and doubles as bytes."""
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         ids, data = rows["vec_id"].to_numpy(dtype="<i8"), np.stack(rows["v"].to_list()).astype("<f8")
-        return pd.DataFrame({"block": [rows["block"].iloc[0]], "ids": [ids.tobytes()], "data": [data.tobytes()]})
-
-    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(count)))
-    dealt.groupBy("block").applyInPandas(pack, "block bigint, ids binary, data binary").write.parquet(path)
-    return vectors.sparkSession.read.parquet(path), count
-
-
-def exact_search(vectors: DataFrame, queries: DataFrame, path: str, k: int, dim: int, exclude_self: bool) -> DataFrame:
-    """The k nearest of all vectors for every query, both with vec_id and v."""
-    base, count = _packed(vectors, dim, 4 << 20, f"{path}/blocks")
-    asked, _ = _packed(queries, dim, 1 << 19, f"{path}/queries")
+        return pd.DataFrame({"cell": [rows["cell"].iloc[0]], "block": [rows["block"].iloc[0]], "ids": [ids.tobytes()], "data": [data.tobytes()]})
+
+    blocks = vectors.groupBy("cell").agg(F.ceil(F.count("*") * F.lit(dim * 8 / block_bytes)).alias("blocks"))
+    dealt = vectors.join(F.broadcast(blocks), "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    with lean_queries(vectors.sparkSession):
+        dealt.groupBy("cell", "block").applyInPandas(pack, "cell int, block bigint, ids binary, data binary").write.parquet(path)
+    return vectors.sparkSession.read.parquet(path)
+
+
+class Nearest:
+    """The k nearest vectors met so far of each of some queries."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, exclude_self: bool):
+        self.ids, self.vectors, self.k, self.exclude_self = ids, vectors, k, exclude_self
+        self.sizes = (vectors**2).sum(axis=1)
+        self.limits = np.full(len(ids), np.inf)
+        self.query, self.neighbor, self.distance = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
+
+    def meet(self, ids: np.ndarray, data: np.ndarray) -> None:
+        """Compare all queries with further vectors; only those within a query's limit are looked at one by one."""
+        sizes = (data**2).sum(axis=1)
+        margin = 1e-12 * (1 + sizes.max() + self.sizes.max())  # rounding of the product must not lose a neighbour
+        found = [(self.query, self.neighbor, self.distance)]
+        for at in range(0, len(self.ids), QUERY_ROWS):
+            part = slice(at, at + QUERY_ROWS)
+            near = self.vectors[part] @ (-2 * data.T)
+            near += sizes
+            near += self.sizes[part, None]
+            limits = self.limits[part].copy()
+            fresh = np.flatnonzero(np.isinf(limits))
+            if len(fresh) and len(ids) > self.k:
+                guess = near[fresh]
+                if self.exclude_self:
+                    guess[self.ids[part][fresh, None] == ids] = np.inf
+                limits[fresh] = np.partition(guess, self.k - 1, axis=1)[:, self.k - 1]
+            query, place = np.nonzero(near <= (limits + margin)[:, None])
+            query += at
+            if self.exclude_self:
+                other = self.ids[query] != ids[place]
+                query, place = query[other], place[other]
+            for low in range(0, len(query), PAIRS):
+                q, p = query[low:low + PAIRS], place[low:low + PAIRS]
+                found.append((q, ids[p], ((data[p] - self.vectors[q]) ** 2).sum(axis=1)))
+        query, neighbor, distance = map(np.concatenate, zip(*found))
+        order = np.lexsort((neighbor, distance, query))
+        query = query[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = order[rank < self.k]
+        self.limits[query[rank == self.k - 1]] = distance[order[rank == self.k - 1]]
+        self.query, self.neighbor, self.distance = query[rank < self.k], neighbor[kept], distance[kept]
+
+    def rows(self) -> pd.DataFrame:
+        return pd.DataFrame({"query_id": self.ids[self.query], "neighbor_id": self.neighbor, "distance": self.distance})
+
+
+def search_cells(vectors: DataFrame, queries: DataFrame, path: str, k: int, dim: int, exclude_self: bool) -> DataFrame:
+    """The k nearest vectors of every query among those of the same cell; both have vec_id, v and cell.
+
+    A query may stand in several cells.
+    """
+    base = _packed(vectors, dim, VECTOR_BYTES, f"{path}/blocks").withColumn("span", F.floor(F.col("block") / SPAN_BLOCKS))
+    asked = _packed(queries, dim, QUERY_BYTES, f"{path}/queries").select(
+        "cell", F.col("block").alias("asked"), F.col("ids").alias("query_ids"), F.col("data").alias("query_data"))
 
-    def search(batches):
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, nearest = None, None
         for batch in batches:
             for row in batch.itertuples(index=False):
-                ids, query_ids = np.frombuffer(row.ids, "<i8"), np.frombuffer(row.query_ids, "<i8")
-                data, wanted = (np.frombuffer(x, "<f8").reshape(-1, dim) for x in (row.data, row.query_data))
-                sizes = (data**2).sum(axis=1)
-                near = sizes - 2 * wanted @ data.T
-                margin = 1e-9 * (1 + sizes.max())  # rounding of the product must not lose a neighbour
-                for query_id, query, guess in zip(query_ids, wanted, near):
-                    if exclude_self:
-                        guess[ids == query_id] = np.inf
-                    limit = np.partition(guess, k - 1)[k - 1] + margin if len(guess) > k else np.inf
-                    chosen = np.flatnonzero((guess <= limit) & np.isfinite(guess))
-                    distance = ((data[chosen] - query) ** 2).sum(axis=1)
-                    best = np.lexsort((ids[chosen], distance))[:k]
-                    yield pd.DataFrame({"query_id": query_id, "neighbor_id": ids[chosen][best], "distance": distance[best]})
-
-    visits = asked.select(F.col("ids").alias("query_ids"), F.col("data").alias("query_data"),
-                          F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint"))).alias("block"))
-    found = visits.join(base, "block").mapInPandas(search, "query_id bigint, neighbor_id bigint, distance double")
-    return top_k(found, k).select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance")
+                if at != (row.cell, row.asked, row.span):
+                    if nearest:
+                        yield nearest.rows()
+                    at = row.cell, row.asked, row.span
+                    nearest = Nearest(np.frombuffer(row.query_ids, "<i8"), np.frombuffer(row.query_data, "<f8").reshape(-1, dim), k, exclude_self)
+                nearest.meet(np.frombuffer(row.ids, "<i8"), np.frombuffer(row.data, "<f8").reshape(-1, dim))
+        if nearest:
+            yield nearest.rows()
+
+    # The numbers of blocks are few; only the blocks themselves are large.
+    visits = (base.join(F.broadcast(asked.select("cell", "asked")), "cell")
+              .join(asked.join(F.broadcast(base.select("cell", "span").distinct()), "cell"), ["cell", "asked", "span"]))
+    found = visits.select("cell", "asked", "span", "query_ids", "query_data", "ids", "data").mapInPandas(search, "query_id bigint, neighbor_id bigint, distance double")
+    with lean_queries(vectors.sparkSession):
+        found.write.parquet(f"{path}/found")
+    return top_k(vectors.sparkSession.read.schema(found.schema).parquet(f"{path}/found"), k).select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance")
 
 
 def knn_search(vectors: DataFrame, path: str, k: int = 5, nlist: int = 128, nprobe: int = 16,
@@ -131,33 +159,17 @@ def knn_search(vectors: DataFrame, path: str, k: int = 5, nlist: int = 128, npro
     neighbours of those vectors are searched instead, and a query may match a
     collection vector with the same id.
     """
+    ship_package(vectors.sparkSession)
     valid = valid_vectors(vectors, dim)
+    asked = valid if queries is None else valid_vectors(queries, dim)
+    one_cell = F.lit(0).alias("cell")
     if exact:
-        return exact_search(valid, valid if queries is None else valid_vectors(queries, dim), path, k, dim, queries is None)
+        return search_cells(valid.select("*", one_cell), asked.select("*", one_cell), path, k, dim, queries is None)
     cells, stored = build_cells(valid, path, nlist, seed)
-    info = cells.select("cell", "centre", "radius", "blocks").collect()  # at most nlist rows
-    ids = F.array(*[F.lit(r.cell) for r in info])
-    centre_arr = F.array(*[F.array(*[F.lit(float(x)) for x in r.centre]) for r in info])
-    radius = F.array(*[F.lit(float(r.radius or 0.0)) for r in info])
-    blocks = F.array(*[F.lit(int(r.blocks)) for r in info])
-    source = valid if queries is None else valid_vectors(queries, dim)
-    q = source.select(F.col("vec_id").alias("query_id"), F.col("v").alias("qv"))
-    own = queries is None
-    # distance from each query to every centre, sorted: (dist, cell, radius, blocks)
-    per_cell = F.transform(
-        F.arrays_zip(ids.alias("cell"), centre_arr.alias("c"), radius.alias("r"), blocks.alias("b")),
-        lambda z: F.struct(F.sqrt(sq_distance(F.col("qv"), z["c"])).alias("d"), z["cell"].alias("cell"),
-                           z["r"].alias("r"), z["b"].alias("b")))
-    q = q.withColumn("cells", F.array_sort(per_cell))
-    m = min(nprobe, len(info))
-
-    def probes_of(arr_col):
-        return (q.select("query_id", "qv", F.explode(arr_col).alias("p"))
-                .select("query_id", "qv", F.col("p.cell").alias("cell"),
-                        F.explode(F.sequence(F.lit(0), F.col("p.b") - 1)).alias("block")))
-
-    first = _search(q, stored, probes_of(F.slice("cells", 1, m)), k, own)
-    return first.select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance")
+    centres = cells.select(F.col("cell").cast("bigint").alias("vec_id"), F.col("centre").alias("v"), one_cell)
+    near = search_cells(centres, asked.dropDuplicates(["vec_id"]).select("*", one_cell), f"{path}/probes", nprobe, dim, False)
+    probes = near.select(F.col("query_id").alias("vec_id"), F.col("neighbor_id").cast("int").alias("cell")).distinct()
+    return search_cells(stored, asked.join(probes, "vec_id"), f"{path}/search", k, dim, queries is None)
 
 
 def exact_knn_search_job(spark, root):
