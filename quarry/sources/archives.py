@@ -11,7 +11,9 @@ from __future__ import annotations
 import csv
 import io
 import tarfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,8 @@ RAW_WEATHER_SCHEMA = T.StructType([
     T.StructField("temp", T.DoubleType()),
 ])
 KEEP = ("STATION", "DATE", "LATITUDE", "LONGITUDE", "NAME", "TEMP")
+#: Weather rows that leave a task's Python at once.
+FRAME_ROWS = 10_000
 
 
 def _number(text):
@@ -41,36 +45,38 @@ def _number(text):
         return None
 
 
-def parse_station_csv(data: bytes) -> list[tuple]:
+def station_rows(lines: Iterable[str]) -> Iterator[tuple]:
     """Rows of one station CSV: header dropped, six columns kept, numbers parsed leniently."""
-    reader = csv.reader(io.StringIO(data.decode("utf-8")))
+    reader = csv.reader(lines)
     header = next(reader, None)
     if not header:
-        return []
+        return
     index = {name.strip(): i for i, name in enumerate(header)}
     pos = [index.get(k) for k in KEEP]
 
     def cell(row, i):
         return row[i] if i is not None and i < len(row) else None
 
-    out = []
     for row in reader:
         if not row:
             continue
         st, date, lat, lon, name, temp = (cell(row, i) for i in pos)
-        out.append((st, date.strip() if date else date, _number(lat), _number(lon), name, _number(temp)))
-    return out
+        yield st, date.strip() if date else date, _number(lat), _number(lon), name, _number(temp)
+
+
+def archive_rows(archive: BinaryIO) -> Iterator[tuple]:
+    """Rows of every station CSV in an archive, read as they are asked for."""
+    with tarfile.open(fileobj=archive, mode="r:gz") as tar:
+        for member in tar:
+            if member.isfile() and member.name.endswith(".csv"):
+                yield from station_rows(io.TextIOWrapper(tar.extractfile(member), "utf-8", newline="\n"))
 
 
 def unpack_weather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for content in pdf["content"]:
-            with tarfile.open(fileobj=io.BytesIO(bytes(content)), mode="r:gz") as tar:
-                for member in tar:
-                    if member.isfile() and member.name.endswith(".csv"):
-                        rows.extend(parse_station_csv(tar.extractfile(member).read()))
-        yield pd.DataFrame(rows, columns=RAW_WEATHER_SCHEMA.names)
+    """Weather rows in frames of bounded size, however many archives a batch holds and however large they are."""
+    rows = chain.from_iterable(archive_rows(io.BytesIO(content)) for pdf in batches for content in pdf["content"])
+    while part := list(islice(rows, FRAME_ROWS)):
+        yield pd.DataFrame(part, columns=RAW_WEATHER_SCHEMA.names)
 
 
 def weather_rows(archives: DataFrame) -> DataFrame:
