@@ -220,7 +220,8 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, count
     """
     found = repeated_line_numbers(docs, least_words).toDF("_of", "_digest", "_removed")
     joined = docs.drop(count_column).join(found, F.col("doc_id").eqNullSafe(F.col("_of")) & (_digest("text") == F.col("_digest")), "left")
-    shorter = F.pandas_udf(without_pieces, "text string, changed int")(F.when(F.col("_removed").isNotNull(), F.col("text")), F.col("_removed"))
+    # Declared so, the texts are cut once per row, however many later filters and columns use the result.
+    shorter = F.pandas_udf(without_pieces, "text string, changed int").asNondeterministic()(F.when(F.col("_removed").isNotNull(), F.col("text")), F.col("_removed"))
     return (joined.withColumn("_rest", shorter).withColumn("text", F.coalesce("_rest.text", "text"))
             .withColumn(count_column, F.coalesce("_rest.changed", F.lit(0))).drop("_of", "_digest", "_removed", "_rest"))
 

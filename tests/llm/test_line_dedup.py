@@ -80,3 +80,11 @@ def test_many_copies_repeated_rows_and_missing_ids(spark):
     result = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id is None, r.doc_id or 0) for r in result if r.text) == [(False, 0), (False, 0)]
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_texts_are_cut_once_per_row(spark):
+    line = "one two three four five six seven eight nine ten eleven"
+    docs = spark.createDataFrame([(1, line), (2, line + "\nand more")], "doc_id long, text string")
+    rest = remove_repeated_lines(docs).where("removed_lines > 0 and text <> ''")
+    assert rest._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    assert [(r.doc_id, r.text) for r in rest.collect()] == [(2, "and more")]
