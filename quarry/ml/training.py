@@ -139,7 +139,11 @@ def _vectors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _epoch(network: Network, rate: float, size: int):
-    """One task's pass over its rows, in small steps from the shared state."""
+    """One task's pass over its rows, in small steps from the shared state.
+
+    Returns the task's rows, loss, steps and seconds, then its state times its
+    rows, each value with its place, so that Spark can add up the tasks.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, n, loss, computing, began = deepcopy(network), 0, 0.0, 0.0, time.perf_counter()
         for batch in batches:
@@ -148,8 +152,10 @@ def _epoch(network: Network, rate: float, size: int):
             for at in range(0, len(rows), size):
                 loss += own.learn(rows[at:at + size], labels[at:at + size], rate)
             n, computing = n + len(rows), computing + time.perf_counter() - start
-        state = np.concatenate([own.weights, own.mean, own.square]).tobytes()
-        yield pa.RecordBatch.from_pydict({"n": [n], "loss": [loss], "steps": [own.steps], "compute_s": [computing], "elapsed_s": [time.perf_counter() - began], "state": [state]})
+        if n:
+            figures = [n, loss, own.steps, computing, time.perf_counter() - began]
+            values = np.concatenate([figures, n * own.weights, n * own.mean, n * own.square])
+            yield pa.RecordBatch.from_pydict({"place": np.arange(len(values)), "value": values})
     return run
 
 
@@ -159,8 +165,8 @@ def mlp_training(spark: SparkSession, embeddings: DataFrame, run_table: str, epo
 
     In every epoch each task learns from its own rows, in small steps that start
     from the shared weights and optimiser state; both are then averaged over the
-    tasks, by rows, and carried into the next epoch.  A task returns one state of
-    fixed size.  ``train_loss`` is the mean loss of all training rows as the epoch
+    tasks, by rows, and carried into the next epoch.  Workers add up the states, so
+    the driver gets one of fixed size per epoch, however many tasks there are.  ``train_loss`` is the mean loss of all training rows as the epoch
     meets them.
 
     With ``metric_log`` every epoch also appends (run_id, epoch, metric, value)
@@ -179,16 +185,17 @@ def mlp_training(spark: SparkSession, embeddings: DataFrame, run_table: str, epo
             yield pa.RecordBatch.from_pydict({"n": [len(labels)], "hits": [int((network.scores(vectors)[1].argmax(axis=1) == labels).sum())]})
 
     for epoch in range(1, epochs + 1):
-        parts = train.mapInArrow(_epoch(network, rate, step_rows), "n bigint, loss double, steps bigint, compute_s double, elapsed_s double, state binary").where("n > 0").collect()
-        n = sum(p.n for p in parts)
-        if not n:
+        places = (train.mapInArrow(_epoch(network, rate, step_rows), "place bigint, value double")
+                  .groupBy("place").agg(F.sum("value").alias("total"), F.max("value").alias("most")).orderBy("place").collect())
+        if not places:
             break
-        network.weights, network.mean, network.square = np.split(sum(p.n / n * np.frombuffer(p.state) for p in parts), 3)
-        network.steps = max(p.steps for p in parts)
+        n, loss, _, compute_s, elapsed_s = (p.total for p in places[:5])
+        network.weights, network.mean, network.square = np.split(np.array([p.total for p in places[5:]]) / n, 3)
+        network.steps = int(places[2].most)
         tested, hits = test.mapInArrow(right, "n bigint, hits bigint").agg(F.sum("n"), F.sum("hits")).first()
-        loss = sum(p.loss for p in parts) / n
+        loss /= n
         rows.append((epoch, loss, hits / tested if tested else 0.0))
-        log += [(run_id, epoch, "loss", loss), (run_id, epoch, "elapsed_s", sum(p.elapsed_s for p in parts)), (run_id, epoch, "compute_s", sum(p.compute_s for p in parts))]
+        log += [(run_id, epoch, "loss", loss), (run_id, epoch, "elapsed_s", elapsed_s), (run_id, epoch, "compute_s", compute_s)]
     history = spark.createDataFrame(rows, "epoch int, train_loss double, test_accuracy double")
     if metric_log:
         spark.createDataFrame(log, "run_id string, epoch int, metric string, value double").write.mode("append").parquet(metric_log)

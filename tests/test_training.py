@@ -6,7 +6,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.ml.training import Network, labelled_vectors, mlp_training, run_metric_rollup, run_metric_rollup_job
+from quarry.ml.training import Network, _epoch, labelled_vectors, mlp_training, run_metric_rollup, run_metric_rollup_job
+from quarry.session import ship_package
 
 
 def entropy(labels):
@@ -49,3 +50,11 @@ def test_metric_rollup(spark, data_dir):
     log = [("r", 1, "loss", 2.0), ("r", 1, "loss", 4.0), ("r", 1, "elapsed_s", 5.0), ("r", 1, "elapsed_s", 1.0), ("r", 1, "compute_s", 2.0)]
     assert [tuple(r) for r in run_metric_rollup(spark.createDataFrame(log, "run_id string, epoch int, metric string, value double")).collect()] == [("r", 1, 3.0, 6.0, 2.0, 4.0)]
     assert all(0 <= r.io_s < r.elapsed_s for r in run_metric_rollup_job(spark, f"{data_dir}/sf0.001").collect())
+
+
+def test_workers_add_up_the_training_states(spark):
+    ship_package(spark)
+    rows = spark.range(64).select(F.array(F.rand(1), F.rand(2)).alias("vector"), (F.col("id") % 2).cast("int").alias("label")).repartition(8)
+    states = rows.mapInArrow(_epoch(Network(2, 3, 2, 1), 0.01, 4), "place bigint, value double").groupBy("place").agg(F.sum("value").alias("total"))
+    assert states.count() == 5 + 3 * (2 * 3 + 3 + 3 * 2 + 2)
+    assert states.where("place = 0").first().total == 64
