@@ -1,7 +1,7 @@
 """Nearest-neighbour search over a vector collection, exact or approximate.
 
-Vectors and queries are packed into blocks.  A task compares a block of queries
-with a series of blocks of vectors by matrix products, and keeps only the best
+Vectors and queries are dealt into blocks of bounded size.  A task compares one
+block of queries with one of vectors by matrix products, and keeps only the best
 few of every query, so no candidate pair is ever shuffled or sorted.
 
 For approximate search, vectors are grouped into cells by MLlib k-means
@@ -12,14 +12,15 @@ whose centres are nearest, which the same search finds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 from pyspark.sql.window import Window
 
 from quarry.llm.storage import lean_queries
@@ -28,15 +29,15 @@ from quarry.session import ship_package, work_path
 from quarry.sources.tables import Tables
 
 DIM = 64
-#: Bytes of a block of vectors and of a block of queries, and how many blocks of vectors a task compares with one of queries.
-VECTOR_BYTES, QUERY_BYTES, SPAN_BLOCKS = 4 << 20, 8 << 20, 4
-#: Queries in one matrix product, and pairs whose exact distance is taken at once.
-QUERY_ROWS, PAIRS = 512, 1 << 16
+#: Bytes of a block at most; a smaller cell is still dealt into up to SPREAD blocks of SPREAD_ROWS rows, so that several tasks share it.
+BLOCK_BYTES, SPREAD, SPREAD_ROWS = 16 << 20, 4, 4096
+#: Queries and vectors in one matrix product, and pairs whose exact distance is taken at once.
+QUERY_ROWS, VECTOR_ROWS, PAIRS = 1024, 4096, 1 << 16
 
 
-def valid_vectors(vectors: DataFrame, dim: int = DIM) -> DataFrame:
+def valid_vectors(vectors: DataFrame, dim: int = DIM, kind: str = "double") -> DataFrame:
     return vectors.filter(F.col("vec_id").isNotNull() & vector_problems(F.col("embedding"), dim).isNull()).select(
-        "vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("v"))
+        "vec_id", F.col("embedding").cast(f"array<{kind}>").alias("v"))
 
 
 def build_cells(vectors: DataFrame, path: str, nlist: int = 128, seed: int = 42) -> tuple[DataFrame, DataFrame]:
@@ -60,54 +61,63 @@ def top_k(cand: DataFrame, k: int) -> DataFrame:
     return cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def _packed(vectors: DataFrame, dim: int, block_bytes: int, path: str) -> DataFrame:
-    """One row per block of vectors of a cell, ids and doubles as bytes."""
-
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, data = rows["vec_id"].to_numpy(dtype="<i8"), np.stack(rows["v"].to_list()).astype("<f8")
-        return pd.DataFrame({"cell": [rows["cell"].iloc[0]], "block": [rows["block"].iloc[0]], "ids": [ids.tobytes()], "data": [data.tobytes()]})
-
-    blocks = vectors.groupBy("cell").agg(F.ceil(F.count("*") * F.lit(dim * 8 / block_bytes)).alias("blocks"))
-    dealt = vectors.join(F.broadcast(blocks), "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-    with lean_queries(vectors.sparkSession):
-        dealt.groupBy("cell", "block").applyInPandas(pack, "cell int, block bigint, ids binary, data binary").write.parquet(path)
-    return vectors.sparkSession.read.parquet(path)
+def _first_copies(ids: np.ndarray, data: np.ndarray, k: int) -> np.ndarray:
+    """Places of the vectors without those copies that can be nobody's k nearest, as k others with smaller ids are as near."""
+    rows = np.ascontiguousarray(data).view(np.dtype((np.void, data.itemsize * data.shape[1]))).ravel()
+    _, copies = np.unique(rows, return_inverse=True)
+    order = np.lexsort((ids, copies))
+    copies, ids = copies[order], ids[order]
+    number = np.cumsum(np.append(True, (copies[1:] != copies[:-1]) | (ids[1:] != ids[:-1])))
+    return np.sort(order[number - number[np.searchsorted(copies, copies)] <= k])
 
 
 class Nearest:
     """The k nearest vectors met so far of each of some queries."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, exclude_self: bool):
-        self.ids, self.vectors, self.k, self.exclude_self = ids, vectors, k, exclude_self
-        self.sizes = (vectors**2).sum(axis=1)
+        self.ids, self.vectors, self.k, self.exclude_self = ids, vectors.astype(np.float64), k, exclude_self
         self.limits = np.full(len(ids), np.inf)
         self.query, self.neighbor, self.distance = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
 
+    def _least_distances(self, data: np.ndarray) -> np.ndarray:
+        """Lower bounds of all squared distances, in single precision unless values are too large for it."""
+        largest = max(np.abs(self.vectors).max(initial=0), np.abs(data).max(initial=0))
+        kind = np.float32 if largest < 1e15 else np.float64
+        share = 1 - 2 * (data.shape[1] + 8) * np.finfo(kind).eps  # the rest covers the rounding of the product
+        left, right = (np.empty((len(rows), data.shape[1] + 2), dtype=kind) for rows in (self.vectors, data))
+        left[:, :-2], left[:, -2], left[:, -1] = self.vectors, 1, share * np.einsum("ij,ij->i", self.vectors, self.vectors)
+        right[:, :-2], right[:, -2], right[:, -1] = data, share * np.einsum("ij,ij->i", data, data, dtype=np.float64), 1
+        right[:, :-2] *= -2
+        return left @ right.T
+
+    def _distances(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return ((rows - self.vectors[query]) ** 2).sum(axis=-1)
+
     def meet(self, ids: np.ndarray, data: np.ndarray) -> None:
         """Compare all queries with further vectors; only those within a query's limit are looked at one by one."""
-        sizes = (data**2).sum(axis=1)
-        margin = 1e-12 * (1 + sizes.max() + self.sizes.max())  # rounding of the product must not lose a neighbour
-        found = [(self.query, self.neighbor, self.distance)]
-        for at in range(0, len(self.ids), QUERY_ROWS):
-            part = slice(at, at + QUERY_ROWS)
-            near = self.vectors[part] @ (-2 * data.T)
-            near += sizes
-            near += self.sizes[part, None]
-            limits = self.limits[part].copy()
-            fresh = np.flatnonzero(np.isinf(limits))
-            if len(fresh) and len(ids) > self.k:
-                guess = near[fresh]
-                if self.exclude_self:
-                    guess[self.ids[part][fresh, None] == ids] = np.inf
-                limits[fresh] = np.partition(guess, self.k - 1, axis=1)[:, self.k - 1]
-            query, place = np.nonzero(near <= (limits + margin)[:, None])
-            query += at
+        near = self._least_distances(data)
+        limits = self.limits.copy()
+        fresh = np.flatnonzero(np.isinf(limits))
+        if len(fresh) and len(ids) > self.k:
+            guess = near[fresh]
             if self.exclude_self:
-                other = self.ids[query] != ids[place]
-                query, place = query[other], place[other]
-            for low in range(0, len(query), PAIRS):
-                q, p = query[low:low + PAIRS], place[low:low + PAIRS]
-                found.append((q, ids[p], ((data[p] - self.vectors[q]) ** 2).sum(axis=1)))
+                guess[self.ids[fresh, None] == ids] = np.inf
+            places = np.argpartition(guess, self.k - 1, axis=1)[:, :self.k]
+            reached = np.isfinite(np.take_along_axis(guess, places, axis=1)).all(axis=1)
+            limits[fresh] = np.where(reached, np.max([self._distances(fresh, data[place]) for place in places.T], axis=0), np.inf)
+        info = np.finfo(near.dtype)
+        with np.errstate(over="ignore"):
+            limits = (limits * (1 + 4 * info.eps) + data.shape[1] * 4 * info.tiny).astype(near.dtype)
+        query, place = np.divmod(np.flatnonzero(near <= limits[:, None]), max(len(ids), 1))
+        if self.exclude_self:
+            other = self.ids[query] != ids[place]
+            query, place = query[other], place[other]
+        if not len(query):
+            return
+        found = [(self.query, self.neighbor, self.distance)]
+        for low in range(0, len(query), PAIRS):
+            q, p = query[low:low + PAIRS], place[low:low + PAIRS]
+            found.append((q, ids[p], self._distances(q, data[p])))
         query, neighbor, distance = map(np.concatenate, zip(*found))
         order = np.lexsort((neighbor, distance, query))
         query = query[order]
@@ -120,32 +130,43 @@ class Nearest:
         return pd.DataFrame({"query_id": self.ids[self.query], "neighbor_id": self.neighbor, "distance": self.distance})
 
 
+def _block_count(vectors: DataFrame, dim: int, name: str) -> DataFrame:
+    """The number of blocks of each cell."""
+    rows = F.count("*")
+    return vectors.groupBy("cell").agg(F.greatest(F.ceil(rows * F.lit(dim * 4 / BLOCK_BYTES)), F.least(F.ceil(rows / SPREAD_ROWS), F.lit(SPREAD))).alias(name))
+
+
 def search_cells(vectors: DataFrame, queries: DataFrame, path: str, k: int, dim: int, exclude_self: bool) -> DataFrame:
     """The k nearest vectors of every query among those of the same cell; both have vec_id, v and cell.
 
     A query may stand in several cells.
     """
-    base = _packed(vectors, dim, VECTOR_BYTES, f"{path}/blocks").withColumn("span", F.floor(F.col("block") / SPAN_BLOCKS))
-    asked = _packed(queries, dim, QUERY_BYTES, f"{path}/queries").select(
-        "cell", F.col("block").alias("asked"), F.col("ids").alias("query_ids"), F.col("data").alias("query_data"))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        at, nearest = None, None
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                if at != (row.cell, row.asked, row.span):
-                    if nearest:
-                        yield nearest.rows()
-                    at = row.cell, row.asked, row.span
-                    nearest = Nearest(np.frombuffer(row.query_ids, "<i8"), np.frombuffer(row.query_data, "<f8").reshape(-1, dim), k, exclude_self)
-                nearest.meet(np.frombuffer(row.ids, "<i8"), np.frombuffer(row.data, "<f8").reshape(-1, dim))
-        if nearest:
-            yield nearest.rows()
-
-    # The numbers of blocks are few; only the blocks themselves are large.
-    visits = (base.join(F.broadcast(asked.select("cell", "asked")), "cell")
-              .join(asked.join(F.broadcast(base.select("cell", "span").distinct()), "cell"), ["cell", "asked", "span"]))
-    found = visits.select("cell", "asked", "span", "query_ids", "query_data", "ids", "data").mapInPandas(search, "query_id bigint, neighbor_id bigint, distance double")
+    blocks = F.broadcast(_block_count(vectors, dim, "blocks").join(_block_count(queries, dim, "query_blocks"), "cell"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Every row in its block, once for each block of the other side."""
+        return rows.join(blocks, "cell").select(
+            "cell", F.pmod(F.xxhash64("vec_id"), own).alias(own), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)).alias(other), "vec_id", "v"
+        ).toDF("cell", own, other, "vec_id", "v").groupBy("cell", "blocks", "query_blocks")
+
+    def arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return rows["vec_id"].to_numpy(), pc.list_flatten(rows["v"]).to_numpy().reshape(-1, dim)
+
+    def search(base: pa.Table, asked: pa.Table) -> pa.Table:
+        (ids, data), (query_ids, query_data) = arrays(base), arrays(asked)
+        if len(ids):
+            first = _first_copies(ids, data, k)
+            ids, data = ids[first], data[first]
+        found = [Nearest(query_ids[:0], query_data[:0], k, exclude_self).rows()]
+        for at in range(0, len(query_ids), QUERY_ROWS):
+            nearest = Nearest(query_ids[at:at + QUERY_ROWS], query_data[at:at + QUERY_ROWS], k, exclude_self)
+            for low in range(0, len(ids), VECTOR_ROWS):
+                nearest.meet(ids[low:low + VECTOR_ROWS], data[low:low + VECTOR_ROWS])
+            found.append(nearest.rows())
+        return pa.Table.from_pandas(pd.concat(found), preserve_index=False)
+
+    found = dealt(vectors, "blocks", "query_blocks").cogroup(dealt(queries, "query_blocks", "blocks")).applyInArrow(
+        search, "query_id bigint, neighbor_id bigint, distance double")
     with lean_queries(vectors.sparkSession):
         found.write.parquet(f"{path}/found")
     return top_k(vectors.sparkSession.read.schema(found.schema).parquet(f"{path}/found"), k).select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance")
@@ -160,8 +181,10 @@ def knn_search(vectors: DataFrame, path: str, k: int = 5, nlist: int = 128, npro
     collection vector with the same id.
     """
     ship_package(vectors.sparkSession)
-    valid = valid_vectors(vectors, dim)
-    asked = valid if queries is None else valid_vectors(queries, dim)
+    # Single-precision vectors are searched as they are: half the bytes to shuffle, and no digit lost.
+    single = exact and all(v.schema["embedding"].dataType == ArrayType(FloatType(), v.schema["embedding"].dataType.containsNull) for v in (vectors, vectors if queries is None else queries))
+    valid = valid_vectors(vectors, dim, "float" if single else "double")
+    asked = valid if queries is None else valid_vectors(queries, dim, "float" if single else "double")
     one_cell = F.lit(0).alias("cell")
     if exact:
         return search_cells(valid.select("*", one_cell), asked.select("*", one_cell), path, k, dim, queries is None)

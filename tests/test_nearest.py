@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from quarry.operators.knn import Nearest
+from quarry.operators.knn import Nearest, _first_copies, knn_search
 
 
 def test_nearest_vectors_over_several_blocks():
@@ -18,3 +18,23 @@ def test_nearest_vectors_over_several_blocks():
         distance = ((data - vector) ** 2).sum(axis=1)
         order = [i for i in np.lexsort((ids, distance)) if ids[i] != query]
         assert found[query] == ids[order[:5]].tolist()
+
+
+def test_copies_that_can_be_no_neighbour_are_left_out():
+    ids = np.array([9, 3, 7, 1, 5, 8, 3])
+    data = np.array([[0.0], [0.0], [0.0], [0.0], [0.0], [2.0], [0.0]], dtype=np.float32)
+    assert ids[_first_copies(ids, data, 2)].tolist() == [3, 1, 5, 8, 3]
+
+
+def test_values_too_large_for_single_precision_products():
+    data = np.array([[3e30], [1e30], [1.5e30], [-2e30]], dtype=np.float32)
+    nearest = Nearest(np.arange(4), data, 1, True)
+    nearest.meet(np.arange(4), data)
+    assert nearest.rows()["neighbor_id"].tolist() == [2, 2, 1, 1]
+
+
+def test_search_writes_no_packed_vectors(spark, tmp_path):
+    """Only neighbours are stored: blocks of vectors as rows of several MB would fill a task's memory."""
+    vectors = spark.range(50).selectExpr("id AS vec_id", "array(float(id), float(id % 7)) AS embedding")
+    assert knn_search(vectors, str(tmp_path), k=2, exact=True, dim=2).count() == 100
+    assert [p.name for p in tmp_path.iterdir()] == ["found"]
