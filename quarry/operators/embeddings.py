@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.llm.storage import lean_queries
 from quarry.operators.text import recursive_chunks
 from quarry.session import ship_package, work_path
 from quarry.sources.tables import Tables
@@ -85,7 +86,8 @@ def rag_prompts(questions: DataFrame, documents: DataFrame, work: str, top: int
 
     chunks = recursive_chunks(documents).select("doc_id", "chunk_no", "text")
     chunk_vecs = hashed_embeddings(chunks).withColumn("vec_id", F.monotonically_increasing_id())  # fixed by the write that follows
-    chunk_vecs.write.mode("overwrite").parquet(f"{work}/chunks")
+    with lean_queries(chunks.sparkSession):
+        chunk_vecs.write.mode("overwrite").parquet(f"{work}/chunks")
     chunk_vecs = chunks.sparkSession.read.parquet(f"{work}/chunks")
     q = hashed_embeddings(questions.select(F.col("item_id").alias("vec_id"), "text"))
     hits = knn_search(chunk_vecs.select("vec_id", "embedding"), f"{work}/cells", k=top, nlist=32, nprobe=4, exact=True,

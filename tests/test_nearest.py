@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from quarry.operators.embeddings import rag_prompts
 from quarry.operators.knn import Nearest, _first_copies, knn_search
 
 
@@ -38,3 +39,11 @@ def test_search_writes_no_packed_vectors(spark, tmp_path):
     vectors = spark.range(50).selectExpr("id AS vec_id", "array(float(id), float(id % 7)) AS embedding")
     assert knn_search(vectors, str(tmp_path), k=2, exact=True, dim=2).count() == 100
     assert [p.name for p in tmp_path.iterdir()] == ["found"]
+
+
+def test_prompts_store_chunks_once(spark, tmp_path):
+    documents = spark.sql("SELECT * FROM VALUES (1L, 'the red fox'), (2L, 'a blue whale'), (3L, NULL) AS t(doc_id, text)")
+    questions = spark.sql("SELECT * FROM VALUES (7L, 'which whale is blue') AS t(item_id, text)")
+    row, = rag_prompts(questions, documents, str(tmp_path), top=1).collect()
+    assert "Context:\na blue whale\n" in row.prompt
+    assert sorted(p.name for p in (tmp_path / "cells").iterdir()) == ["found"]
