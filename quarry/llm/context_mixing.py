@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import discard, lean_queries, stored
+from quarry.llm.storage import discard, lean_queries, settings, stored
 from quarry.llm.words import FOLD, hash_slices, mix, split_words, text_bytes
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
@@ -64,9 +64,22 @@ CORRECTIONS = 24
 SPELLING_SHARES = (0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.8)
 #: How much a text's own vocabulary so far speaks for new words next; each is one adviser, weighed by its success in that text.
 NOVELTY = (0.5, 2.0, 10.0)
+#: Shuffled words per task up to which their join hashes them instead of sorting both sides.
+HASHED_WORDS = "64m"
 END = 0x20  # ends every word; no word holds a space
 
 
+def first_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value comes first, in ascending order of values, and every value's number in that order."""
+    found = pa.array(values).dictionary_encode()
+    order = np.argsort(found.dictionary.to_numpy())
+    met = found.indices.to_numpy()
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(met), prepend=-1))
+    numbers = np.empty(len(order), dtype=np.int64)
+    numbers[order] = np.arange(len(order))
+    return first[order], numbers[met]
+
+
 def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts: each document's tokens as numbers into the block's vocabulary, and that vocabulary.
 
@@ -79,7 +92,7 @@ def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(held).combine_chunks()
         texts = rows["text"].combine_chunks() if rows["text"].num_chunks != 1 else rows["text"].chunk(0)
         words = split_words(texts)
-        _, places, numbers = np.unique(words.hashes, return_index=True, return_inverse=True)
+        places, numbers = first_places(words.hashes)
         letters = FOLD[words.data].tobytes()
         spelt = [b"", *(letters[s:e] for s, e in zip(words.starts[places].tolist(), words.ends[places].tolist()))]
         lengths = np.diff(words.first)
@@ -151,10 +164,11 @@ class Mixer:
         ``own`` is taken off the counter of the bit's true value: 1 while
         learning, so that no word is predicted from itself.
         """
-        guesses, seen = self.looked_up(own)
+        guesses, pairs = self.looked_up(own)
         at = slots * 2 + bit if own else slots
-        inputs = [guesses[row] for row in at]
-        gate = seen[slots[-1]] * np.int64(5) + seen[slots[-2]]
+        longest = [pairs[row].view(np.float32).reshape(-1, 2).T for row in at[-2:]]
+        inputs = [*(guesses[row] for row in at[:-2]), *(guess for guess, _ in longest)]
+        gate = (longest[1][1] * np.float32(5) + longest[0][1]).astype(np.int64)
         weights = self.weights.astype(np.float32)
         mixed = weights[0][gate] * inputs[0]
         for k in range(1, len(inputs)):
@@ -163,12 +177,16 @@ class Mixer:
         return inputs, gate, mixed, gate * CORRECTIONS + np.clip(mixed + 12, 0, CORRECTIONS - 1).astype(np.int64)
 
     def looked_up(self, own: int) -> tuple[np.ndarray, np.ndarray]:
-        """Guess for every slot, if ``own`` for either true value of the bit, and how often the slot was seen, from 0 to 4."""
+        """Guess for every slot, if ``own`` for either true value of the bit; and again, each beside how often the slot was seen.
+
+        That goes from 0 to 4.  A pair of both is read as one double, since most time goes into reading from random places.
+        """
         if self.tables is None or self.tables[0] != own:
             guess = lambda zeros, ones: np.log((np.maximum(ones, 0) + np.float32(0.3)) / (np.maximum(zeros, 0) + np.float32(0.3)))
             guesses = np.stack([guess(self.zeros - own, self.ones), guess(self.zeros, self.ones - own)], axis=1).ravel() if own else guess(self.zeros, self.ones)
             seen = np.minimum(np.log2(np.maximum(self.zeros + self.ones - own, 0) + 1), 4).astype(np.int8)
-            self.tables = own, guesses, seen
+            pairs = np.stack([guesses, np.repeat(seen, 2) if own else seen], axis=1, dtype=np.float32).view(np.float64).ravel()
+            self.tables = own, guesses, pairs
         return self.tables[1:]
 
     def chances(self, slots: np.ndarray, bit: np.ndarray) -> np.ndarray:
@@ -178,7 +196,7 @@ class Mixer:
         often = self.corrections.sum(axis=0) + 50
         one = (self.corrections[1] / often)[case] + (50 / often)[case] / (1 + np.exp(-mixed))
         np.clip(one, 1e-6, 1 - 1e-6, out=one)
-        return np.where(bit == 1, one, 1 - one)
+        return np.abs(one - (1 - bit))
 
     def learn(self, slots: np.ndarray, bit: np.ndarray, weight: np.ndarray, rate: float) -> None:
         """One online step over some bits, each with a weight."""
@@ -285,8 +303,7 @@ class TextModel(Mixer):
         both = (before * np.uint32(0x85EBCA6B)) ^ (earlier * np.uint32(0xC2B2AE35) >> np.uint32(7))
         for k, context in enumerate((np.zeros_like(before), earlier, before, both)):
             context = context * np.uint32(0x27D4EB2F)
-            slots[k] = (((context ^ (context >> np.uint32(15))) + node) >> np.uint32(3) & mask).ravel()
-            slots[k] += k << TEXT_SLOT_BITS
+            slots[k] = (((context ^ (context >> np.uint32(15))) + node) >> np.uint32(3) & mask | np.uint32(k << TEXT_SLOT_BITS)).ravel()
         return ((word >> (np.uint32(CLASS_BITS - 1) - depth)) & np.uint32(1)).ravel().astype(np.int64), slots
 
     def class_log(self, hashes: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -439,8 +456,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     of_class = (1 - share) * of_class / max(train_tokens, 1) + share * (spelt + max(1 - spelt.sum(), 1e-9) / len(spelt))
     discard(vocabulary)
     # Many rows go back to the blocks, so they hold only what the block can't work out.
-    looked_up = uses.select("block", "number", "word").join(scored, "word").select(
-        F.col("block").alias("of_block"), "number", "n", F.log(F.greatest("spelt", F.lit(1e-300))).cast("float").alias("spelt"))
+    # They are stored, so that the join's shuffle files are gone before the blocks are shuffled.
+    with settings(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": HASHED_WORDS}):
+        looked_up = stored(uses.select("block", "number", "word").join(scored, "word").select(
+            F.col("block").alias("of_block"), "number", "n", F.log(F.greatest("spelt", F.lit(1e-300))).cast("float").alias("spelt")), "looked_up")
+    discard(scored)
 
     def total(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.take(np.argsort(right["number"].to_numpy()))

@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.context_mixing import (CLASS_BITS, TEXT_CONTEXTS, TEXT_SLOT_BITS, TextModel, byte_codes, fit_bit_model, held_out, score_texts,
-                                       spelling, text_probability_job)
+from quarry.llm.context_mixing import (CLASS_BITS, TEXT_CONTEXTS, TEXT_SLOT_BITS, TextModel, byte_codes, first_places, fit_bit_model, held_out,
+                                       score_texts, spelling, text_probability_job)
 
 
 def tokens(text):
@@ -50,6 +50,20 @@ def test_counts_and_odd_rows(spark):
     assert score_texts(spark.createDataFrame([], "doc_id bigint, text string, held_out boolean")).collect() == []
 
 
+def test_words_are_joined_before_texts_are_shuffled(spark):
+    scores = score_texts(spark.createDataFrame([(1, "a b a", False), (2, "b c", True)], "doc_id bigint, text string, held_out boolean"))
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 2
+    assert scores.count() == 2
+
+
+def test_distinct_values_are_numbered_in_order():
+    values = np.random.default_rng(4).integers(0, 50, 200).astype(np.uint64) << np.uint64(58)
+    for some in (values, values[:0]):
+        _, places, numbers = np.unique(some, return_index=True, return_inverse=True)
+        assert [x.tolist() for x in first_places(some)] == [places.tolist(), numbers.tolist()]
+
+
 def test_held_out_texts_are_likelier_than_under_word_counts(spark, data_dir):
     result = text_probability_job(spark, f"{data_dir}/sf0.1").cache()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 7 == 2) for r in result.select("doc_id", "held_out").collect())
